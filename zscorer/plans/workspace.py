@@ -1,0 +1,32 @@
+"""Where jobs put the tables they write when the caller names no path.
+
+Jobs write under the session's shared checkpoint folder
+(``spark.checkpoint.dir``), which a cluster points at storage every executor
+can reach. Each call takes a fresh sub-folder, so concurrent or repeated runs
+never overwrite each other's outputs.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; an error when none is configured."""
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        current = spark.sparkContext.getCheckpointDir()
+        path = current
+    if not path:
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder all executors can reach; "
+            "jobs write their tables there"
+        )
+    return path.rstrip("/")
+
+
+def job_dir(spark: SparkSession, name: str) -> str:
+    """A new, unused folder for one run of job ``name`` under the shared folder."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
