@@ -28,7 +28,9 @@ from zscorer.operators.stats import (
     degenerate_features,
     stats_table,
 )
+from zscorer.plans.csv_jobs import standardize_report
 from zscorer.plans.workspace import job_dir
+from zscorer.sources.csv_files import read_csv, write_csv
 
 FIT_TABLE = "feature_train"
 APPLY_TABLE = "feature_test"
@@ -216,10 +218,30 @@ def repeated_rows_report_job(spark: SparkSession, base: str) -> DataFrame:
     return checks.repeated_rows_report({FIT_TABLE: fit_df, APPLY_TABLE: apply_df}, key="id")
 
 
-def standardize_report_rows(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The report's chart series of every score against id, and its 20-row preview."""
-    cols = score_columns(scored)
-    return series.scatter_series(scored, X_COLUMN, cols), series.preview(
-        scored, X_COLUMN, PREVIEW_ROWS
+def csv_sink_single_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the standardized table as a folder with one CSV part file and read it back."""
+    scored = standardize_job(spark, base)
+    path = job_dir(spark, "scored-single")
+    write_csv(scored, path, single_file=True)
+    return read_csv(spark, path, scored.schema)
+
+
+def csv_sink_parallel_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the standardized table as CSV part files in parallel and read the folder back."""
+    scored = standardize_job(spark, base)
+    path = job_dir(spark, "scored-parts")
+    write_csv(scored, path)
+    return read_csv(spark, path, scored.schema)
+
+
+def standardize_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Score, write the table and its preview, and return chart series of every score against id."""
+    return standardize_report(
+        spark,
+        standardize_job(spark, base),
+        output_path=job_dir(spark, "report"),
+        x=X_COLUMN,
+        prefix=FEATURE_PREFIX,
+        preview_rows=PREVIEW_ROWS,
     )
 
