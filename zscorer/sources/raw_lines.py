@@ -47,7 +47,7 @@ def field_pattern(value: str, required: bool) -> str:
     An optional value may be empty (NULL), bare or quoted.
     """
     body = f"(?:{value})" if required else f"(?:{value})?"
-    return f'^ *(?:"{body}"|{body}) *$'
+    return f' *(?:"{body}"|{body}) *'
 
 
 # Per-row size of the header table apart from the file name, for the broadcast check.
@@ -65,6 +65,18 @@ def column_kind(name: str) -> str:
     return "int"
 
 
+def _value_text(kind: str) -> str:
+    return {"id": INT_VALUE, "id_job": ID_JOB_VALUE, "int": INT_VALUE, "double": DOUBLE_VALUE}[kind]
+
+
+# One pattern for a whole line once its fields are put in expected column order.
+LINE_PATTERN = (
+    "^"
+    + ",".join(field_pattern(_value_text(column_kind(c)), c == "id") for c in EXPECTED_COLUMNS)
+    + "$"
+)
+
+
 SPARK_TYPES = {
     "id": T.LongType(),
     "id_job": T.DecimalType(20, 0),
@@ -181,26 +193,9 @@ def join_per_file(
     return lines.join(small, "file", "left")
 
 
-def _field(raw: Column, kind: str) -> tuple[Column, Column]:
-    """``(ok, value)`` of one raw field of the given kind.
-
-    The field is checked by one anchored pattern; its value is the field with
-    spaces and quotes removed, cast once. Empty means NULL, which only ``id``
-    refuses; integers must also fit their type.
-    """
-    bare = F.translate(raw, ' "', "")
-    if kind == "id":
-        value = bare.try_cast("bigint")
-        return raw.rlike(field_pattern(INT_VALUE, True)) & value.isNotNull(), value
-    if kind == "id_job":
-        value = bare.try_cast(T.DecimalType(20, 0))
-        return raw.rlike(field_pattern(ID_JOB_VALUE, False)), value
-    if kind == "int":
-        value = bare.try_cast("int")
-        fits = value.isNotNull() | (bare == "")
-        return raw.rlike(field_pattern(INT_VALUE, False)) & fits, value
-    value = bare.try_cast("double")
-    return raw.rlike(field_pattern(DOUBLE_VALUE, False)), value
+def _value(raw: Column, kind: str) -> Column:
+    """The typed value of a raw field: spaces and quotes removed, then cast; NULL if it does not fit."""
+    return F.translate(raw, ' "', "").try_cast(SPARK_TYPES[kind])
 
 
 def classify_lines(lines: DataFrame, max_broadcast_bytes: int | None = None) -> DataFrame:
@@ -208,6 +203,11 @@ def classify_lines(lines: DataFrame, max_broadcast_bytes: int | None = None) ->
 
     Columns: ``source, file, line_no, received_at, line, status, reason`` and
     the 18 typed columns (meaningful where ``status`` is ``good``).
+
+    Each line is split once; its fields are put in expected column order and
+    the whole line is checked by one precompiled pattern, then each field is
+    cast once. Integers must also fit their type: an INT field that is not
+    empty must cast to a value.
     """
     n = len(EXPECTED_COLUMNS)
     headers = file_headers(lines)
@@ -222,17 +222,42 @@ def classify_lines(lines: DataFrame, max_broadcast_bytes: int | None = None) ->
     ).select("*", F.split("text_", ",", -1).alias("fields_"))
 
     raw = [F.try_element_at(F.col("fields_"), F.col(f"p_{i}")) for i in range(n)]
-    parsed = [_field(r, column_kind(c)) for r, c in zip(raw, EXPECTED_COLUMNS)]
-    all_ok = reduce(lambda a, b: a & b, [ok for ok, _ in parsed])
-    repeats_header = reduce(lambda a, b: a & b, [r == F.lit(c) for r, c in zip(raw, EXPECTED_COLUMNS)])
+    kinds = [column_kind(c) for c in EXPECTED_COLUMNS]
+    typed = split.select(
+        "file",
+        "line_no",
+        "received_at",
+        "line",
+        "header_ok",
+        "text_",
+        F.size("fields_").alias("n_fields_"),
+        F.concat_ws(",", *raw).alias("aligned_"),
+        reduce(lambda a, b: a & b, [r == F.lit(c) for r, c in zip(raw, EXPECTED_COLUMNS)]).alias(
+            "repeats_header_"
+        ),
+        *[
+            (F.translate(r, ' "', "") == "").alias(f"empty_{i}")
+            for i, (r, k) in enumerate(zip(raw, kinds))
+            if k == "int"
+        ],
+        *[_value(r, k).alias(c) for r, k, c in zip(raw, kinds, EXPECTED_COLUMNS)],
+    )
 
+    fits = [
+        F.col(c).isNotNull() | F.col(f"empty_{i}")
+        for i, (k, c) in enumerate(zip(kinds, EXPECTED_COLUMNS))
+        if k == "int"
+    ]
+    all_ok = reduce(
+        lambda a, b: a & b, [F.col("aligned_").rlike(LINE_PATTERN), F.col("id").isNotNull(), *fits]
+    )
     header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
-    right_count = F.size("fields_") == n
+    right_count = F.col("n_fields_") == n
     status = (
         F.when(~header_ok, "rejected")
         .when(F.col("line_no") == 1, "header")
         .when(F.col("text_") == "", "skipped")
-        .when(right_count & repeats_header, "skipped")
+        .when(right_count & F.col("repeats_header_"), "skipped")
         .when(right_count & all_ok, "good")
         .otherwise("rejected")
     )
@@ -241,15 +266,19 @@ def classify_lines(lines: DataFrame, max_broadcast_bytes: int | None = None) ->
         .when(~right_count, "field_count")
         .otherwise("bad_value")
     )
-    return split.select(
+    # The verdict is a generated row per line. A filter on the status (as
+    # every consumer applies) stays above the generator instead of being
+    # rewritten into the parse expressions, so each line is parsed once.
+    verdict = F.struct(status.alias("status"), reason.alias("reason_"))
+    return typed.select("*", F.inline(F.array(verdict))).select(
         source_of(F.col("file")).alias("source"),
         "file",
         "line_no",
         "received_at",
         "line",
-        status.alias("status"),
-        F.when(status == "rejected", reason).alias("reason"),
-        *[value.alias(c) for (_, value), c in zip(parsed, EXPECTED_COLUMNS)],
+        "status",
+        F.when(F.col("status") == "rejected", F.col("reason_")).alias("reason"),
+        *EXPECTED_COLUMNS,
     )
 
 
