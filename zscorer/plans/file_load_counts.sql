@@ -42,7 +42,7 @@ WITH raw AS (
          c[list_position(names, 'feature_type_2_4')] AS v_feature_type_2_4,
          c[list_position(names, 'feature_type_10_0')] AS v_feature_type_10_0
   FROM cleaned
-), judged AS (
+), checked AS (
   SELECT *, n_fields = 18 AND (regexp_full_match(v_id, '[+-]?[0-9]+') AND TRY_CAST(v_id AS BIGINT) IS NOT NULL)
              AND (v_id_job IS NULL OR regexp_full_match(v_id_job, '[+-]?[0-9]{1,20}'))
              AND (v_feature_type_1_0 IS NULL OR (regexp_full_match(v_feature_type_1_0, '[+-]?[0-9]+') AND TRY_CAST(v_feature_type_1_0 AS INTEGER) IS NOT NULL))
@@ -72,7 +72,7 @@ WITH raw AS (
   FROM raw AS r
   LEFT JOIN good_hdr AS g USING (file)
   LEFT JOIN body AS b ON b.file = r.file AND b.line_no = r.line_no
-  LEFT JOIN judged AS j ON j.file = r.file AND j.line_no = r.line_no
+  LEFT JOIN checked AS j ON j.file = r.file AND j.line_no = r.line_no
 )
 SELECT file, split_part(file, '/', 2) AS source, max(received_at) AS received_at,
        count(*) AS total_lines,
