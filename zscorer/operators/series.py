@@ -44,9 +44,15 @@ def line_series(
     order_by = order_by or x
     ids = [order_by] if order_by == x else [order_by, x]
     long = _unpivot(df, ids, cols, "series", "y")
-    return long.select(
-        "series", F.col(order_by).alias("seq"), F.col(x).alias("x"), "y"
-    ).orderBy("series", "seq")
+    # Rows with equal series and seq may come in any order; a per-row
+    # tiebreaker lets the range partitioner split a heavily repeated key
+    # across tasks instead of sending all its rows to one.
+    return (
+        long.select("series", F.col(order_by).alias("seq"), F.col(x).alias("x"), "y")
+        .withColumn("tie_", F.monotonically_increasing_id())
+        .orderBy("series", "seq", "tie_")
+        .drop("tie_")
+    )
 
 
 def pair_points(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -74,28 +80,32 @@ def top_abs_scores(
     of identical repeated rows count once. Ranking is by ``|z|`` descending,
     then the first ``keep`` column ascending, then ``series`` ascending.
 
-    Deduplicating every cell before ranking would shuffle all of them. Since
-    copies of a cell share one sort key, the top ``k`` cells with copies hold
-    the top ``n`` distinct cells as soon as they hold ``n`` distinct ones. So
-    this takes a top ``k`` (one scan, a bounded heap per task), checks the
-    count of distinct cells in those ``k`` rows, and widens ``k`` until it is
-    enough or covers every cell. Only counts reach the driver.
+    Deduplicating every cell would shuffle all of them, so only cells at or
+    above a threshold are deduplicated. The threshold is exact-safe: cells
+    are grouped by series and a hash bucket of the first ``keep`` column, and
+    the best ``|z|`` of each group is taken (different groups never hold the
+    same cell); the ``n``-th best of those winners is reached by ``n``
+    distinct cells, so no cell of the answer lies below it. Winners and the
+    threshold are a tiny aggregate bound as a scalar subquery; the
+    deduplication combines copies in each task before its shuffle, so a row
+    repeated very many times costs one record per task.
     """
     check_present(df, list(keep) + list(cols))
+    key = column(keep[0])
     cells = _unpivot(df, keep, cols, "series", "z").where(
         F.col("z").isNotNull() & ~F.isnan(F.col("z"))
     )
-    order: list[Column] = [F.abs(F.col("z")).desc(), column(keep[0]).asc(), F.col("series").asc()]
-    k = max(2 * n, n + 8)
-    while True:
-        top = cells.orderBy(*order).limit(k)
-        counts = top.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*[column(c) for c in keep], "series", "z")).alias("cells"),
-        ).first()
-        if counts["cells"] >= n or counts["rows"] < k:
-            break
-        k *= 8
-    ranked = top.dropDuplicates().orderBy(*order).limit(n)
+    size = F.abs(F.col("z"))
+    buckets = max(4 * n, 64)
+    winners = cells.groupBy(
+        "series", F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")
+    ).agg(F.max(size).alias("best"))
+    top_winners = winners.orderBy(F.col("best").desc()).limit(n)
+    threshold = top_winners.agg(
+        F.when(F.count(F.lit(1)) >= n, F.min("best")).otherwise(F.lit(float("-inf"))).alias("t")
+    ).scalar()
+    order: list[Column] = [size.desc(), key.asc(), F.col("series").asc()]
+    candidates = cells.where(size >= threshold).dropDuplicates()
+    ranked = candidates.orderBy(*order).limit(n)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return ranked.select(rank.alias("rank"), *[column(c) for c in keep], "series", "z")
