@@ -29,9 +29,6 @@ NUMERIC_TYPES = (
     T.DecimalType,
 )
 
-DEGENERATE_REASONS = ("no_values", "one_value", "zero_deviation")
-
-
 def is_numeric(data_type: T.DataType) -> bool:
     return isinstance(data_type, NUMERIC_TYPES)
 
@@ -74,6 +71,29 @@ def column_stddevs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.agg(*[feature_stddev(c).cast("float").alias(c) for c in cols])
 
 
+def stats_cells(df: DataFrame, cols: Sequence[str]) -> Column:
+    """An aggregate expression: one struct ``feature, position, n, mean, stddev`` per feature."""
+    positions = {name: i for i, name in enumerate(df.columns)}
+    return F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("feature"),
+                F.lit(positions[c]).cast("int").alias("position"),
+                feature_count(c).alias("n"),
+                feature_mean(c).alias("mean"),
+                feature_stddev(c).alias("stddev"),
+            )
+            for c in cols
+        ]
+    )
+
+
+def stats_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row holding ``stats``: an array with one struct per feature (see ``stats_table``)."""
+    check_features(df, cols)
+    return df.agg(stats_cells(df, cols).alias("stats"))
+
+
 def stats_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per feature: ``feature, position, n, mean, stddev`` (doubles, not rounded).
 
@@ -82,21 +102,10 @@ def stats_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     one row of structs, exploded after the final aggregation.
     """
     check_features(df, cols)
-    positions = {name: i for i, name in enumerate(df.columns)}
-    cells = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.lit(positions[c]).cast("int").alias("position"),
-            feature_count(c).alias("n"),
-            feature_mean(c).alias("mean"),
-            feature_stddev(c).alias("stddev"),
-        )
-        for c in cols
-    ]
-    if not cells:
+    if not cols:
         schema = "feature string, position int, n bigint, mean double, stddev double"
         return df.sparkSession.createDataFrame([], schema)
-    return df.agg(F.array(*cells).alias("stats")).select(F.inline("stats"))
+    return stats_row(df, cols).select(F.inline("stats"))
 
 
 @dataclass(frozen=True)
@@ -150,13 +159,7 @@ class FittedStats(Mapping[str, FeatureStats]):
             raise ValueError(f"cannot standardize features: {listed}")
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> FittedStats:
-        """Load statistics from a ``stats_table``-shaped DataFrame.
-
-        The table has one row per feature, so its size is bounded by the width
-        of the fitted schema; collecting it is the only data the driver sees.
-        """
-        rows = table.select("feature", "position", "n", "mean", "stddev").collect()
+    def from_rows(cls, rows) -> FittedStats:
         rows = sorted(rows, key=lambda r: (r["position"] is None, r["position"], r["feature"]))
         return cls(
             [
@@ -165,10 +168,21 @@ class FittedStats(Mapping[str, FeatureStats]):
             ]
         )
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> FittedStats:
+        """Load statistics from a ``stats_table``-shaped DataFrame.
+
+        The table has one row per feature, so its size is bounded by the width
+        of the fitted schema; collecting it is the only data the driver sees.
+        """
+        return cls.from_rows(table.select("feature", "position", "n", "mean", "stddev").collect())
+
 
 def fit(df: DataFrame, cols: Sequence[str], on_degenerate: str = "error") -> FittedStats:
     """Fit every feature in one Spark action and return the statistics.
 
+    The driver receives exactly one row: an array with one struct per feature.
+
     With ``on_degenerate="error"`` a feature with fewer than two non-NULL values
     or a zero deviation raises ``ValueError`` naming it; with ``"null"`` it is
     kept and scored as NULL. Fitting is eager, so later changes to the fit data
@@ -179,7 +193,7 @@ def fit(df: DataFrame, cols: Sequence[str], on_degenerate: str = "error") -> Fit
     check_features(df, cols, "fit table")
     if not cols:
         return FittedStats([])
-    stats = FittedStats.from_table(stats_table(df, cols))
+    stats = FittedStats.from_rows(stats_row(df, cols).first()["stats"])
     if on_degenerate == "error":
         stats.check()
     return stats

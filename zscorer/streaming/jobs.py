@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zscorer.operators.standardize import score
-from zscorer.operators.stats import FeatureStats, check_features, feature_count, feature_mean, feature_stddev
+from zscorer.operators.stats import FeatureStats, check_features, stats_cells
 from zscorer.plans.incremental import load_batch, merge_latest
 from zscorer.sources import committed
 from zscorer.sources.raw_lines import classify_lines, good_rows
@@ -80,18 +80,7 @@ def fit_stream(
     of ``stats_table``; readers take the newest committed one.
     """
     check_features(fit_rows, cols, "fit stream")
-    positions = {name: i for i, name in enumerate(fit_rows.columns)}
-    cells = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.lit(positions[c]).cast("int").alias("position"),
-            feature_count(c).alias("n"),
-            feature_mean(c).alias("mean"),
-            feature_stddev(c).alias("stddev"),
-        )
-        for c in cols
-    ]
-    running = fit_rows.agg(F.array(*cells).alias("stats"))
+    running = fit_rows.agg(stats_cells(fit_rows, cols).alias("stats"))
 
     def replace_table(batch: DataFrame, batch_id: int) -> None:
         table = batch.select(F.inline("stats")).select(*STATS_COLUMNS)
