@@ -23,12 +23,17 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def columns_with_prefix_names(names: Sequence[str], prefix: str) -> list[str]:
+    """The ``names`` that start with ``prefix``, compared literally and case-sensitively."""
+    return [name for name in names if name.startswith(prefix)]
+
+
 def columns_with_prefix(df: DataFrame, prefix: str) -> list[str]:
     """Names of ``df`` that start with ``prefix``, compared literally and case-sensitively.
 
     The prefix is plain text, not a pattern; the result keeps schema order.
     """
-    return [name for name in df.columns if name.startswith(prefix)]
+    return columns_with_prefix_names(df.columns, prefix)
 
 
 def select_by_prefix(df: DataFrame, prefix: str) -> DataFrame:

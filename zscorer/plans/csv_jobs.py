@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zscorer.functions.columns import column, columns_with_prefix, suffix_rule
+from zscorer.functions.columns import column, columns_with_prefix, columns_with_prefix_names, suffix_rule
 from zscorer.operators import series
 from zscorer.operators.standardize import score
 from zscorer.operators.stats import check_features, fit
@@ -119,16 +119,23 @@ def standardize_report(
     return spark.read.parquet(f"{output_path}/series")
 
 
-def reload_chart(spark: SparkSession, folder: str, prefix: str, x: str = "id") -> DataFrame:
+def reload_chart(
+    spark: SparkSession, folder: str, prefix: str, x: str = "id", x_type: T.DataType = T.LongType()
+) -> DataFrame:
     """Load every CSV part of a scored output folder; chart rows of its ``prefix`` columns against ``x``.
 
-    Types are inferred from the files, then the chosen columns are read again
-    as FLOAT, so a float32 score comes back exactly rather than via a double.
+    Column names come from the header alone (no type-inference pass over the
+    data); the chosen columns are read as FLOAT, so a float32 score comes back
+    exactly rather than via a double, ``x`` as ``x_type`` and the rest as text.
+    One scan reads every part.
     """
-    inferred = read_csv_dir(spark, folder)
-    cols = columns_with_prefix(inferred, prefix)
+    names = read_csv_dir(spark, folder, header_only=True).columns
+    cols = columns_with_prefix_names(names, prefix)
     schema = T.StructType(
-        [T.StructField(f.name, T.FloatType()) if f.name in cols else f for f in inferred.schema.fields]
+        [
+            T.StructField(n, T.FloatType() if n in cols else x_type if n == x else T.StringType())
+            for n in names
+        ]
     )
     return series.scatter_series(read_csv_dir(spark, folder, schema), x, cols)
 

@@ -31,9 +31,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
-def read_csv_dir(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read every ``*.csv`` part of a result folder; markers and other files are ignored."""
+def read_csv_dir(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    header_only: bool = False,
+) -> DataFrame:
+    """Read every ``*.csv`` part of a result folder; markers and other files are ignored.
+
+    With ``header_only`` the columns are named from the header and typed as
+    text, which needs no pass over the data.
+    """
     reader = spark.read.option("header", True).option("mode", "FAILFAST").option("pathGlobFilter", "*.csv")
+    if header_only:
+        return reader.csv(path)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).csv(path)
