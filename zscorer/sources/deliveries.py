@@ -58,11 +58,14 @@ def duplicate_deliveries(lines: DataFrame, max_broadcast_bytes: int | None = Non
     line number; earlier means smaller ``(received_at, file)``. Files are
     grouped by a content fingerprint; in each group the earliest file is the
     candidate original, and every other file is verified against it line by
-    line with a join on ``(original, line_no)``, so the answer is exact. Files
-    that fail verification (a fingerprint collision) are settled by running
-    the same steps again on just those files.
+    line with a join on ``(original, line_no)``, so the answer is exact
+    without pairing all files of a group. Files that fail verification (a
+    fingerprint collision) are settled by the same steps among themselves.
+
+    The per-file tables (fingerprints, files that failed) are small and are
+    checkpointed, so each pass over the lines runs once.
     """
-    fp = _content_fingerprints(lines)
+    fp = _content_fingerprints(lines).checkpoint()
     key = ["n_lines", "h1", "h2"]
     earliest = fp.groupBy(*key).agg(
         F.min(F.struct("received_at", "file")).getField("file").alias("original")
@@ -85,20 +88,19 @@ def _verified(lines: DataFrame, candidates: DataFrame, max_broadcast_bytes: int
         .select(F.col("file").alias("original"), "line_no", F.col("line").alias("original_line"))
     )
     compared = copy_lines.join(original_lines, ["original", "line_no"], "left")
-    mismatched = compared.where(~F.col("line").eqNullSafe(F.col("original_line"))).select("file").distinct()
+    mismatched = (
+        compared.where(~F.col("line").eqNullSafe(F.col("original_line")))
+        .select("file")
+        .distinct()
+        .checkpoint()
+    )
     confirmed = candidates.join(mismatched, "file", "left_anti")
-    failed = candidates.join(mismatched, "file", "left_semi")
-    if failed.isEmpty():
+    if mismatched.isEmpty():
         return confirmed
-    retry_lines = lines.join(failed.select("file"), "file", "left_semi")
+    retry_lines = lines.join(mismatched, "file", "left_semi")
     return confirmed.unionByName(duplicate_deliveries(retry_lines, max_broadcast_bytes))
 
 
-def latest_version_key() -> Column:
-    """Order of versions of one row: later arrival, then greater file name, then greater line."""
-    return F.struct("received_at", "file", "line_no")
-
-
 def latest_rows(parsed: DataFrame) -> DataFrame:
     """One row per ``(source, id)``: the version with the greatest ``(received_at, file, line_no)``.
 
