@@ -29,8 +29,8 @@ def test_ingest_reruns_and_restarts_add_nothing_twice(spark, sf_dir, scratch):
                            quarantine=paths["quarantine"], batch=1)
     assert committed.committed_parts(spark, paths["loaded"], "batch") == [0]
     incremental.ingest_new_files(spark, lines, **paths)
-    assert _same(incremental.read_loaded(spark, paths["target"]), raw_lines.parse_lines(lines))
-    quarantined = committed.read_batches(spark, paths["quarantine"], incremental.QUARANTINE_SCHEMA)
+    assert _same(incremental.read_loaded(spark, paths["target"], paths["loaded"]), raw_lines.parse_lines(lines))
+    quarantined = incremental.read_quarantined(spark, paths["quarantine"], paths["loaded"])
     assert _same(quarantined, raw_lines.quarantine_lines(lines))
 
 

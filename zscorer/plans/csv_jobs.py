@@ -104,18 +104,20 @@ def standardize_report(
 ) -> DataFrame:
     """Deliver a scored table the way a report needs it, without collecting it.
 
-    Writes ``scored/`` (the table as CSV with a header), ``preview/`` (the
+    Writes, into a folder that must not hold them yet, ``scored/`` (the
+    table as CSV with a header), ``preview/`` (the
     ``preview_rows`` rows with the smallest ``x``, as CSV) and ``series/``
     (chart rows ``series, x, y`` of every score column against ``x``, as
     Parquet). The table is scored once, for the CSV write; the preview and
     the series read the written folder. Returns the series.
     """
     schema = scored.schema
-    write_csv(scored, f"{output_path}/scored")
+    write_csv(scored, f"{output_path}/scored", mode="errorifexists")
     written = read_csv(spark, f"{output_path}/scored", schema)
     cols = columns_with_prefix(written, prefix)
-    write_csv(series.preview(written, x, preview_rows), f"{output_path}/preview", single_file=True)
-    series.scatter_series(written, x, cols).write.mode("overwrite").parquet(f"{output_path}/series")
+    preview_rows_df = series.preview(written, x, preview_rows)
+    write_csv(preview_rows_df, f"{output_path}/preview", single_file=True, mode="errorifexists")
+    series.scatter_series(written, x, cols).write.parquet(f"{output_path}/series")
     return spark.read.parquet(f"{output_path}/series")
 
 

@@ -63,22 +63,20 @@ FAMILY_ONE = [c for c in EXPECTED_COLUMNS if c.startswith(FEATURE_PREFIX)]
 def standardize_raw_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse raw lines once, quarantine bad ones, fit on good ``train`` rows, score good ``test`` rows.
 
-    Writes under ``out_dir``: ``lines/`` (good rows and rejected lines of one
+    Writes under ``out_dir``, which must not hold these tables yet: ``lines/`` (good rows and rejected lines of one
     parse, partitioned by status), whose ``status=rejected`` part is the
     quarantine, and ``scores/``, the scored rows. Returns the scores read back:
     ``file, line_no, id, id_job`` and one ``_stand`` column per family-1 feature.
     """
     classified = raw_lines.classify_lines(lines).where(F.col("status").isin("good", "rejected"))
     staged = classified.withColumn("line", F.when(F.col("status") == "rejected", F.col("line")))
-    staged.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/lines")
+    staged.write.partitionBy("status").parquet(f"{out_dir}/lines")
     parsed = spark.read.parquet(f"{out_dir}/lines").where(F.col("status") == "good")
     stats = fit(parsed.where(F.col("source") == "train"), FAMILY_ONE)
     apply_rows = parsed.where(F.col("source") == "test").select(
         "file", "line_no", "id", "id_job", *FAMILY_ONE
     )
-    score(apply_rows, stats, suffix_rule(SCORE_SUFFIX)).write.mode("overwrite").parquet(
-        f"{out_dir}/scores"
-    )
+    score(apply_rows, stats, suffix_rule(SCORE_SUFFIX)).write.parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")
 
 

@@ -1,7 +1,8 @@
 """Loads that run again and again: append new files once, merge new versions by key.
 
 Both keep their bookkeeping in committed tables (see ``sources.committed``):
-a load that stops midway leaves no visible trace and the next run redoes it.
+a load that stops midway leaves no visible trace, and the next run writes a
+new attempt beside it; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -32,15 +33,20 @@ QUARANTINE_SCHEMA = T.StructType(
 LOADED_SCHEMA = T.StructType([T.StructField("file", T.StringType())])
 
 
-def load_batch(classified: DataFrame, *, target: str, quarantine: str, batch: int) -> None:
+def load_batch(
+    classified: DataFrame, *, target: str, quarantine: str, batch: int, attempt: str | None = None
+) -> str:
     """Write one batch's good rows and rejected lines as batch ``batch`` of each table.
 
-    The classified lines are checkpointed first, so both tables come from one
-    parse of the batch and the lineage back to the raw lines is cut.
+    Both are written under one attempt id, which is returned. The classified
+    lines are checkpointed first, so both tables come from one parse of the
+    batch and the lineage back to the raw lines is cut.
     """
+    attempt = attempt or committed.new_attempt()
     staged = classified.where(F.col("status").isin("good", "rejected")).checkpoint()
-    committed.append_batch(good_rows(staged), target, batch)
-    committed.append_batch(rejected_lines(staged), quarantine, batch)
+    committed.append_batch(good_rows(staged), target, batch, attempt)
+    committed.append_batch(rejected_lines(staged), quarantine, batch, attempt)
+    return attempt
 
 
 def ingest_new_files(
@@ -57,10 +63,11 @@ def ingest_new_files(
     ``offered`` holds whole files as raw lines (``file, line_no, line,
     received_at``). Good rows are appended to ``target``, rejected lines to
     ``quarantine``, and the names of the loaded files to ``loaded`` — last, as
-    the commit of the run. A run stopped before that commit is invisible: the
-    rerun takes the same batch number and overwrites its partial output, so no
-    line is lost or loaded twice. A file name, including a ``-retry.csv`` one,
-    is loaded once.
+    the commit of the run, under the same attempt id. Readers take from
+    ``target`` and ``quarantine`` only the attempts the record names, so a run
+    stopped before its commit is invisible and its rerun loads those files
+    again in a new attempt: no line is lost or loaded twice. A file name,
+    including a ``-retry.csv`` one, is loaded once.
     """
     done = committed.committed_parts(spark, loaded, "batch")
     batch = (done[-1] + 1) if done else 0
@@ -70,14 +77,25 @@ def ingest_new_files(
     count = names.count()
     if count == 0:
         return 0
-    load_batch(classify_lines(fresh, max_broadcast_bytes), target=target, quarantine=quarantine, batch=batch)
-    committed.append_batch(names, loaded, batch)
+    attempt = load_batch(
+        classify_lines(fresh, max_broadcast_bytes), target=target, quarantine=quarantine, batch=batch
+    )
+    committed.append_batch(names, loaded, batch, attempt)
     return count
 
 
-def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of every committed load of an append table of parsed rows."""
-    return committed.read_batches(spark, target, PARSED_SCHEMA)
+def _recorded(spark: SparkSession, loaded: str) -> dict[int, str]:
+    return {n: a[0] for n, a in committed.committed_attempts(spark, loaded, "batch").items()}
+
+
+def read_loaded(spark: SparkSession, target: str, loaded: str) -> DataFrame:
+    """The parsed rows of every load the record ``loaded`` committed."""
+    return committed.read_batches(spark, target, PARSED_SCHEMA, _recorded(spark, loaded))
+
+
+def read_quarantined(spark: SparkSession, quarantine: str, loaded: str) -> DataFrame:
+    """The rejected lines of every load the record ``loaded`` committed."""
+    return committed.read_batches(spark, quarantine, QUARANTINE_SCHEMA, _recorded(spark, loaded))
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, *, target: str, version: int | None = None) -> int:

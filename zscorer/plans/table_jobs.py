@@ -150,8 +150,8 @@ def standardize_distinct_rows_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_fit_stats(fit_df: DataFrame, cols: list[str], path: str) -> None:
-    """Fit once and store one row per feature (``stats_table``) as Parquet at ``path``."""
-    stats_table(fit_df, cols).coalesce(1).write.mode("overwrite").parquet(path)
+    """Fit once and store one row per feature (``stats_table``) as a new Parquet table at ``path``."""
+    stats_table(fit_df, cols).coalesce(1).write.parquet(path)
 
 
 def fit_stats_table_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,17 +1,23 @@
 """Tables that survive a stopped job: appends by batch and snapshots by version.
 
-A table is a folder of Parquet sub-folders named ``batch=N`` (append tables)
-or ``version=N`` (snapshot tables). A sub-folder counts only once Spark's job
-commit has written its ``_SUCCESS`` marker, so a write that was stopped
-midway is invisible to readers and is simply written again, to the same
-sub-folder, by the rerun. Folders are listed through the Hadoop file system of
-the path, so the same code runs on local disk, HDFS or an object store.
+A table is a folder of Parquet sub-folders ``batch=N`` (append tables) or
+``version=N`` (snapshot tables). Each write of a part goes to a new folder
+``<kind>=N/attempt=<id>``, and an attempt counts only once Spark's job commit
+has written its ``_SUCCESS`` marker. Nothing is ever deleted: an attempt
+stopped midway stays invisible, and the rerun writes a new attempt beside it.
+When a part has several committed attempts (a streaming micro-batch replayed
+after a failure), they hold the same rows and the first by name is read;
+loads that record which attempt they committed read exactly that one.
+Folders are listed through the Hadoop file system of the path, so the same
+code runs on local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,49 +26,67 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_parts(spark: SparkSession, table: str, kind: str) -> list[int]:
-    """Numbers of the committed ``kind=N`` sub-folders of ``table``, ascending."""
-    jvm, root, fs = _fs(spark, table)
-    if not fs.exists(root):
+def _subfolders(fs, path, prefix: str) -> list:
+    if not fs.exists(path):
         return []
-    numbers = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(kind + "="):
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            numbers.append(int(name.split("=", 1)[1]))
-    return sorted(numbers)
+    return [
+        s.getPath()
+        for s in fs.listStatus(path)
+        if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    ]
+
+
+def committed_attempts(spark: SparkSession, table: str, kind: str) -> dict[int, list[str]]:
+    """For each part number, the names of its committed attempts, sorted."""
+    jvm, root, fs = _fs(spark, table)
+    found: dict[int, list[str]] = {}
+    for part in _subfolders(fs, root, kind + "="):
+        number = int(part.getName().split("=", 1)[1])
+        for attempt in _subfolders(fs, part, "attempt="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+                found.setdefault(number, []).append(attempt.getName().split("=", 1)[1])
+    return {n: sorted(a) for n, a in sorted(found.items())}
 
 
-def part_path(table: str, kind: str, number: int) -> str:
-    return f"{table.rstrip('/')}/{kind}={number}"
+def committed_parts(spark: SparkSession, table: str, kind: str) -> list[int]:
+    """Numbers of the parts of ``table`` that have a committed attempt, ascending."""
+    return list(committed_attempts(spark, table, kind))
+
+
+def attempt_path(table: str, kind: str, number: int, attempt: str) -> str:
+    return f"{table.rstrip('/')}/{kind}={number}/attempt={attempt}"
 
 
-def write_part(df: DataFrame, table: str, kind: str, number: int) -> None:
-    """Write ``df`` as sub-folder ``kind=number``, replacing an uncommitted attempt."""
-    df.write.mode("overwrite").parquet(part_path(table, kind, number))
+def new_attempt() -> str:
+    return uuid.uuid4().hex
 
 
-def read_parts(spark: SparkSession, table: str, kind: str, schema, numbers=None) -> DataFrame:
-    """The union of the committed sub-folders (or of ``numbers`` of them), with a ``kind`` column."""
-    numbers = committed_parts(spark, table, kind) if numbers is None else list(numbers)
-    if not numbers:
-        return spark.createDataFrame([], schema).withColumn(kind, F.lit(None).cast("int"))
-    return (
-        spark.read.schema(schema)
-        .option("basePath", table)
-        .parquet(*[part_path(table, kind, n) for n in numbers])
-    )
+def write_part(df: DataFrame, table: str, kind: str, number: int, attempt: str | None = None) -> str:
+    """Write ``df`` as a new attempt of part ``kind=number``; return the attempt id."""
+    attempt = attempt or new_attempt()
+    df.write.mode("errorifexists").parquet(attempt_path(table, kind, number, attempt))
+    return attempt
+
+
+def read_parts(
+    spark: SparkSession, table: str, kind: str, schema: T.StructType, chosen: dict[int, str] | None = None
+) -> DataFrame:
+    """The union of one committed attempt per part (or the attempts in ``chosen``)."""
+    if chosen is None:
+        chosen = {n: a[0] for n, a in committed_attempts(spark, table, kind).items()}
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    paths = [attempt_path(table, kind, n, a) for n, a in sorted(chosen.items())]
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def append_batch(df: DataFrame, table: str, batch: int) -> None:
-    write_part(df, table, "batch", batch)
+def append_batch(df: DataFrame, table: str, batch: int, attempt: str | None = None) -> str:
+    return write_part(df, table, "batch", batch, attempt)
 
 
-def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """Every committed batch of an append table, without the ``batch`` column."""
-    return read_parts(spark, table, "batch", schema).drop("batch")
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, chosen=None) -> DataFrame:
+    """Every committed batch of an append table (one attempt each)."""
+    return read_parts(spark, table, "batch", schema, chosen)
 
 
 def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
@@ -71,12 +95,13 @@ def latest_version(spark: SparkSession, table: str, below: int | None = None) ->
     return versions[-1] if versions else None
 
 
-def read_version(spark: SparkSession, table: str, version: int | None, schema) -> DataFrame:
+def read_version(spark: SparkSession, table: str, version: int | None, schema: T.StructType) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(part_path(table, "version", version))
+    attempt = committed_attempts(spark, table, "version")[version][0]
+    return spark.read.schema(schema).parquet(attempt_path(table, "version", version, attempt))
 
 
-def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
+def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot of ``table`` (empty when there is none)."""
     return read_version(spark, table, latest_version(spark, table), schema)

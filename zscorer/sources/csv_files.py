@@ -70,12 +70,15 @@ def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str]) -
             raise ValueError(f"output path {output!r} overlaps input path {src!r}")
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the folder ``path`` with ``df`` as CSV part files with a header line.
-
-    NULL is written as an empty field. With ``single_file`` the folder holds
-    exactly one ``.csv`` part; the rows are gathered by a shuffle into one
-    partition, so everything before the write still runs in parallel.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+    """Write ``df`` to the folder ``path`` as CSV part files with a header line.
+
+    By default the folder is replaced, as a job that reruns into the same
+    output folder needs; pass ``mode="errorifexists"`` to refuse existing
+    data instead. NULL is written as an empty field. With ``single_file`` the
+    folder holds exactly one ``.csv`` part; the rows are gathered by a
+    shuffle into one partition, so everything before the write still runs in
+    parallel.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode(mode).option("header", True).csv(path)

@@ -9,11 +9,12 @@ restarted on the same checkpoint neither loses nor repeats input:
 * ``fit_stream``     keeps a running count, mean and sample deviation per
   feature in Spark's state store and replaces a statistics table each batch.
 * ``ingest_stream``  parses arriving delivered files and appends good rows and
-  quarantined lines, one ``batch=N`` folder per micro-batch.
+  quarantined lines, one ``batch=N`` part per micro-batch.
 * ``latest_stream``  merges arriving good rows into a keyed snapshot table.
 
-``foreachBatch`` writes are keyed by the micro-batch id, so a batch replayed
-after a failure overwrites its own earlier attempt instead of adding to it.
+``foreachBatch`` writes are keyed by the micro-batch id: a batch replayed
+after a failure writes the same rows as a second attempt of the same part,
+and readers take one attempt per part, so nothing is added twice.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from zscorer.operators.standardize import score
@@ -31,6 +33,15 @@ from zscorer.sources import committed
 from zscorer.sources.raw_lines import classify_lines, good_rows
 
 STATS_COLUMNS = ["feature", "position", "n", "mean", "stddev"]
+STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("feature", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("mean", T.DoubleType()),
+        T.StructField("stddev", T.DoubleType()),
+    ]
+)
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -99,7 +110,7 @@ def read_stats(spark: SparkSession, stats_table: str) -> DataFrame:
     version = committed.latest_version(spark, stats_table)
     if version is None:
         raise ValueError(f"no statistics committed under {stats_table}")
-    return spark.read.parquet(committed.part_path(stats_table, "version", version))
+    return committed.read_version(spark, stats_table, version, STATS_SCHEMA)
 
 
 def ingest_stream(
