@@ -48,6 +48,7 @@ def test_rules_line_by_line(spark):
             row(["13", "123456789012345678901"] + GOOD[2:]),
             row(["14", "1"] + GOOD[2:12] + ["1e-3", "-.5", "Inf", "+2.", "", "-7"]),
             "é" * 300,
+            good + "\r\r",
         ]),
         "exports/test/2026-03-04/b.csv": (T0, [swapped, swapped_row]),
         "exports/test/2026-03-04/c.csv": (T0, [HEADER.upper(), good]),
@@ -61,7 +62,7 @@ def test_rules_line_by_line(spark):
         5: ("rejected", "field_count"), 6: ("rejected", "field_count"), 7: ("good", None),
         8: ("rejected", "bad_value"), 9: ("rejected", "bad_value"), 10: ("rejected", "bad_value"),
         11: ("good", None), 12: ("rejected", "bad_value"), 13: ("rejected", "bad_value"),
-        14: ("good", None), 15: ("rejected", "field_count"),
+        14: ("good", None), 15: ("rejected", "field_count"), 16: ("rejected", "bad_value"),
     }
     first = got[(a, 2)]
     assert first["source"] == "train" and first["id"] == 7 and first["feature_type_2_4"] is None

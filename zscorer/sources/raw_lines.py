@@ -70,10 +70,12 @@ def _value_text(kind: str) -> str:
 
 
 # One pattern for a whole line once its fields are put in expected column order.
+# It is anchored at the very end (\z): "$" would also accept a stray final
+# carriage return.
 LINE_PATTERN = (
     "^"
     + ",".join(field_pattern(_value_text(column_kind(c)), c == "id") for c in EXPECTED_COLUMNS)
-    + "$"
+    + r"\z"
 )
 
 
