@@ -133,6 +133,16 @@ def _expected() -> Column:
     return F.array(*[F.lit(c) for c in EXPECTED_COLUMNS])
 
 
+def _names_valid(names: Column) -> Column:
+    """Every expected column named exactly once, and nothing else."""
+    n = len(EXPECTED_COLUMNS)
+    return (
+        (F.size(names) == n)
+        & (F.size(F.array_distinct(names)) == n)
+        & (F.size(F.array_except(_expected(), names)) == 0)
+    )
+
+
 def header_check(lines: DataFrame) -> DataFrame:
     """One row per file: ``file, source, has_bom, missing, extra, valid, same_order``.
 
@@ -143,38 +153,25 @@ def header_check(lines: DataFrame) -> DataFrame:
     """
     expected = _expected()
     h = _header_fields(lines)
-    n = len(EXPECTED_COLUMNS)
-    valid = (
-        (F.size("names") == n)
-        & (F.size(F.array_distinct("names")) == n)
-        & (F.size(F.array_except(expected, F.col("names"))) == 0)
-    )
     return h.select(
         "file",
         source_of(F.col("file")).alias("source"),
         "has_bom",
         F.array_sort(F.array_except(expected, F.col("names"))).alias("missing"),
         F.array_sort(F.array_except(F.col("names"), expected)).alias("extra"),
-        valid.alias("valid"),
+        _names_valid(F.col("names")).alias("valid"),
         (F.col("names") == expected).alias("same_order"),
     )
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file with a line 1: ``file, header_ok`` and ``p_<i>``, the position of expected column i."""
-    n = len(EXPECTED_COLUMNS)
-    expected = _expected()
     h = _header_fields(lines)
-    valid = (
-        (F.size("names") == n)
-        & (F.size(F.array_distinct("names")) == n)
-        & (F.size(F.array_except(expected, F.col("names"))) == 0)
-    )
     positions = [
         F.nullif(F.array_position(F.col("names"), c).cast("int"), F.lit(0)).alias(f"p_{i}")
         for i, c in enumerate(EXPECTED_COLUMNS)
     ]
-    return h.select("file", valid.alias("header_ok"), *positions)
+    return h.select("file", _names_valid(F.col("names")).alias("header_ok"), *positions)
 
 
 def join_per_file(
