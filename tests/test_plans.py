@@ -55,9 +55,12 @@ def test_raw_lines_fall_back_to_shuffle_join_beyond_bound(spark, sf_dir):
     lines = spark.read.parquet(f"{sf_dir}/feature_csv_lines.parquet")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        small = raw_lines.parse_lines(lines)
+        switched_off = raw_lines.parse_lines(lines)
         capped = raw_lines.parse_lines(lines, max_broadcast_bytes=0)
         assert "BroadcastHashJoin" not in plan_text(capped)
-        assert small.exceptAll(capped).count() == 0 and capped.exceptAll(small).count() == 0
+        assert "BroadcastHashJoin" not in plan_text(switched_off)
+        expected = raw_lines.parse_lines(lines, max_broadcast_bytes=1 << 30)
+        assert "BroadcastHashJoin" in plan_text(expected)
+        assert expected.exceptAll(capped).count() == 0 and capped.exceptAll(expected).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -69,7 +69,15 @@ def standardize_raw_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -
     ``file, line_no, id, id_job`` and one ``_stand`` column per family-1 feature.
     """
     classified = raw_lines.classify_lines(lines).where(F.col("status").isin("good", "rejected"))
-    staged = classified.withColumn("line", F.when(F.col("status") == "rejected", F.col("line")))
+    good = F.col("status") == "good"
+    staged = classified.select(
+        *[
+            F.when(~good, F.col(c)).alias(c) if c in ("line", "reason")
+            else F.when(good, F.col(c)).alias(c) if c in EXPECTED_COLUMNS
+            else F.col(c)
+            for c in classified.columns
+        ]
+    )
     staged.write.partitionBy("status").parquet(f"{out_dir}/lines")
     parsed = spark.read.parquet(f"{out_dir}/lines").where(F.col("status") == "good")
     stats = fit(parsed.where(F.col("source") == "train"), FAMILY_ONE)

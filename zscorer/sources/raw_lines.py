@@ -180,10 +180,18 @@ def join_per_file(
     """Left-join a one-row-per-file table to the lines, broadcasting it only when it is measured small.
 
     The size check counts the per-file rows and their file-name bytes (a scan
-    of two narrow columns). Within ``max_bytes`` the table is broadcast and the
-    lines stay where they are; beyond it both sides are shuffled on ``file``.
+    of two narrow columns). Within ``max_bytes`` (default 256 MB) the table is
+    broadcast and the lines stay where they are; beyond it both sides are
+    shuffled on ``file``. A session that turns broadcast joins off
+    (``spark.sql.autoBroadcastJoinThreshold`` of -1) gets no broadcast unless
+    ``max_bytes`` is given.
     """
-    limit = max_bytes if max_bytes is not None else DEFAULT_BROADCAST_BYTES
+    if max_bytes is not None:
+        limit = max_bytes
+    elif str(lines.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip() == "-1":
+        limit = -1
+    else:
+        limit = DEFAULT_BROADCAST_BYTES
     size = per_file.agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.length("file")).alias("chars")
     ).first()
