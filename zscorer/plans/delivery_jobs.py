@@ -15,7 +15,7 @@ from zscorer.operators.standardize import score
 from zscorer.operators.stats import fit
 from zscorer.plans import incremental
 from zscorer.plans.table_jobs import FEATURE_PREFIX, SCORE_SUFFIX, read_table
-from zscorer.plans.workspace import job_dir
+from zscorer.sources.workspace import job_dir
 from zscorer.sources import deliveries, raw_lines
 from zscorer.sources.raw_lines import EXPECTED_COLUMNS, QUARANTINE_COLUMNS
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zscorer.sources import committed
+from zscorer.sources.workspace import ensure_checkpoint_dir
 from zscorer.sources.deliveries import latest_rows
 from zscorer.sources.raw_lines import (
     PARSED_SCHEMA,
@@ -43,6 +44,7 @@ def load_batch(
     batch and the lineage back to the raw lines is cut.
     """
     attempt = attempt or committed.new_attempt()
+    ensure_checkpoint_dir(classified.sparkSession)
     staged = classified.where(F.col("status").isin("good", "rejected")).checkpoint()
     committed.append_batch(good_rows(staged), target, batch, attempt)
     committed.append_batch(rejected_lines(staged), quarantine, batch, attempt)
@@ -73,6 +75,7 @@ def ingest_new_files(
     batch = (done[-1] + 1) if done else 0
     seen = committed.read_batches(spark, loaded, LOADED_SCHEMA).withColumn("seen_", F.lit(True))
     fresh = join_per_file(offered, seen, 16, max_broadcast_bytes).where(F.col("seen_").isNull()).drop("seen_")
+    ensure_checkpoint_dir(spark)
     names = fresh.select("file").distinct().checkpoint()
     count = names.count()
     if count == 0:

@@ -29,7 +29,7 @@ from zscorer.operators.stats import (
     stats_table,
 )
 from zscorer.plans.csv_jobs import standardize_report
-from zscorer.plans.workspace import job_dir
+from zscorer.sources.workspace import job_dir
 from zscorer.sources.csv_files import read_csv, write_csv
 
 FIT_TABLE = "feature_train"

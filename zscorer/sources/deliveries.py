@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zscorer.sources.raw_lines import PARSED_COLUMNS, join_per_file, path_segment, source_of
+from zscorer.sources.workspace import ensure_checkpoint_dir
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -65,6 +66,7 @@ def duplicate_deliveries(lines: DataFrame, max_broadcast_bytes: int | None = Non
     The per-file tables (fingerprints, files that failed) are small and are
     checkpointed, so each pass over the lines runs once.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     fp = _content_fingerprints(lines).checkpoint()
     key = ["n_lines", "h1", "h2"]
     earliest = fp.groupBy(*key).agg(
