@@ -102,3 +102,12 @@ def test_reload_reads_every_part_as_float(spark, scratch):
     chart = reload_chart(spark, f"{scratch}/out", "feature_type_1_")
     assert chart.columns == ["series", "x", "y"] and dict(chart.dtypes)["y"] == "float"
     assert chart.count() == 2 * out.count()
+
+
+def test_text_in_a_feature_fails_the_job(spark, scratch):
+    # Made-up malformed value in a feature column.
+    fit = put(f"{scratch}/train", "a.csv", "id,feature_type_1_0\n1,5\n2,oops\n3,7\n")
+    app = put(f"{scratch}/test", "a.csv", "id,feature_type_1_0\n4,6\n")
+    with pytest.raises(Exception, match="feature_type_1_0"):
+        standardize_csv(spark, fit_path=fit, apply_path=app, output_path=f"{scratch}/out",
+                        prefix="feature_type_1_")
