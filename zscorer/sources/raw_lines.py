@@ -200,9 +200,17 @@ def join_per_file(
     return lines.join(small, "file", "left")
 
 
+def _unquoted(raw: Column) -> Column:
+    """A raw field without its double quotes (most fields have none, so they are left as they are)."""
+    return F.when(raw.contains('"'), F.translate(raw, '"', "")).otherwise(raw)
+
+
 def _value(raw: Column, kind: str) -> Column:
-    """The typed value of a raw field: spaces and quotes removed, then cast; NULL if it does not fit."""
-    return F.translate(raw, ' "', "").try_cast(SPARK_TYPES[kind])
+    """The typed value of a raw field that passed the line pattern; NULL if empty or out of range.
+
+    The cast itself drops the surrounding spaces.
+    """
+    return _unquoted(raw).try_cast(SPARK_TYPES[kind])
 
 
 def classify_lines(lines: DataFrame, max_broadcast_bytes: int | None = None) -> DataFrame:
@@ -243,7 +251,7 @@ def classify_lines(lines: DataFrame, max_broadcast_bytes: int | None = None) ->
             "repeats_header_"
         ),
         *[
-            (F.translate(r, ' "', "") == "").alias(f"empty_{i}")
+            (F.trim(_unquoted(r)) == "").alias(f"empty_{i}")
             for i, (r, k) in enumerate(zip(raw, kinds))
             if k == "int"
         ],
