@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zscorer.functions.columns import check_present, column
+from zscorer.operators.joins import broadcast_if_small
 from zscorer.operators.standardize import score
 from zscorer.operators.stats import check_features, fit, is_numeric
 
@@ -116,23 +117,35 @@ def fit_self_check(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return moments.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
 
-def repeated_rows_report(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
+def repeated_rows_report(
+    tables: Mapping[str, DataFrame], key: str = "id", max_broadcast_bytes: int | None = None
+) -> DataFrame:
     """Keys delivered more than once per table: ``table_name, key, copies, identical``.
 
     ``identical`` compares whole rows with NULL equal to NULL and NaN equal to
     NaN: the rows of a key are all equal exactly when the smallest and the
-    largest row (as structs) are equal. ``min``/``max`` combine partially in
-    each task, so a key with very many copies never lands whole in one task.
+    largest row (as structs) are equal.
+
+    Plan: rows per key are counted first (a hash aggregate of the key alone,
+    partial in each task); the repeated keys are then joined back to pick out
+    their rows — broadcast when measured small, so the table is not
+    shuffled — and only those rows are compared. ``min``/``max`` combine
+    partially in each task, so a key with very many copies never lands whole
+    in one task.
     """
     parts = []
     for name, df in tables.items():
         check_present(df, [key])
-        rest = F.struct(*[column(c) for c in df.columns if c != key])
-        grouped = (
+        counts = (
             df.groupBy(column(key).alias(key))
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(rest).alias("lo"), F.max(rest).alias("hi"))
+            .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
         )
+        repeated = df.join(broadcast_if_small(counts, 32, (), max_broadcast_bytes), key)
+        rest = F.struct(*[column(c) for c in df.columns if c != key])
+        grouped = repeated.groupBy(key).agg(
+            F.max("copies").alias("copies"), F.min(rest).alias("lo"), F.max(rest).alias("hi")
+        )
         parts.append(
             grouped.select(
                 F.lit(name).alias("table_name"),

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zscorer.operators.joins import broadcast_if_small
+
 # The 18 columns every delivered file must name, in the order of the typed tables.
 EXPECTED_COLUMNS = (
     ["id", "id_job"]
@@ -52,7 +54,6 @@ def field_pattern(value: str, required: bool) -> str:
 
 # Per-row size of the header table apart from the file name, for the broadcast check.
 HEADER_ROW_BYTES = 8 * (len(EXPECTED_COLUMNS) + 4)
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def column_kind(name: str) -> str:
@@ -186,17 +187,7 @@ def join_per_file(
     (``spark.sql.autoBroadcastJoinThreshold`` of -1) gets no broadcast unless
     ``max_bytes`` is given.
     """
-    if max_bytes is not None:
-        limit = max_bytes
-    elif str(lines.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip() == "-1":
-        limit = -1
-    else:
-        limit = DEFAULT_BROADCAST_BYTES
-    size = per_file.agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.length("file")).alias("chars")
-    ).first()
-    estimate = size["rows"] * row_bytes + 2 * (size["chars"] or 0)
-    small = F.broadcast(per_file) if 0 <= estimate <= limit else per_file
+    small = broadcast_if_small(per_file, row_bytes, ["file"], max_bytes)
     return lines.join(small, "file", "left")
 
 
