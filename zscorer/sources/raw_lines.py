@@ -37,10 +37,14 @@ EXPECTED_COLUMNS = (
 
 BOM = "\ufeff"
 
-# Accepted text of one value, before the optional enclosing quotes and spaces.
-INT_VALUE = r"[+-]?[0-9]+"
-ID_JOB_VALUE = r"[+-]?[0-9]{1,20}"
-DOUBLE_VALUE = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|-inf)"
+# Accepted text of one value, before the optional enclosing quotes and spaces:
+# an optionally signed integer, id_job's optionally signed 1 to 20 digits, and
+# a decimal number with an optional exponent or nan, inf, -inf in any case.
+# Quantifiers are possessive and alternatives atomic: a field never holds a
+# comma and its forms cannot overlap, so nothing is gained by backtracking.
+INT_VALUE = r"[+-]?+[0-9]++"
+ID_JOB_VALUE = r"[+-]?+[0-9]{1,20}+"
+DOUBLE_VALUE = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:nan|inf|-inf)"
 
 
 def field_pattern(value: str, required: bool) -> str:
@@ -48,8 +52,8 @@ def field_pattern(value: str, required: bool) -> str:
 
     An optional value may be empty (NULL), bare or quoted.
     """
-    body = f"(?:{value})" if required else f"(?:{value})?"
-    return f' *(?:"{body}"|{body}) *'
+    body = f"(?:{value})" if required else f"(?:{value})?+"
+    return f' *+(?>"{body}"|{body}) *+'
 
 
 # Per-row size of the header table apart from the file name, for the broadcast check.
