@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from zscorer.plans.csv_jobs import reload_chart, standardize_csv
 from zscorer.sources.csv_files import check_output_path, read_csv, read_csv_dir, write_csv
 
+# Small CSV files made up for the tests.
 TRAIN = "id,id_job,feature_type_1_0,feature_type_1_1,feature_type_10_0\n1,11,1,10,7\n2,-12,2,20,8\n3,13,3,30,9\n"
 TEST = "id,id_job,feature_type_1_0,feature_type_1_1,feature_type_10_0\n101,90000000000000000001,2,40,1\n102,23,4,,2\n"
 

@@ -16,6 +16,8 @@ from zscorer import (
     zscore,
 )
 
+# A hand-checkable example made up for the tests: fit means 2, 20, 5 and sample
+# deviations 1, 10, sqrt(13); apply means 2, 20, 5 and deviations 2, sqrt(325), 5.
 TRAIN = [(1, 11, 1, 10, 2, 7), (2, -12, 2, 20, 4, 8), (3, 13, 3, 30, 9, 9)]
 TEST = [
     (101, 90000000000000000001, 2, 40, 5, 1),
