@@ -21,16 +21,15 @@ def _same(a, b):
 def test_ingest_reruns_and_restarts_add_nothing_twice(spark, sf_dir, scratch):
     lines = spark.read.parquet(f"{sf_dir}/feature_csv_lines.parquet")
     first, second = _by_arrival(lines)
-    paths = dict(target=f"{scratch}/rows", quarantine=f"{scratch}/bad", loaded=f"{scratch}/loaded")
+    paths = dict(loads=f"{scratch}/loads", loaded=f"{scratch}/loaded")
     assert incremental.ingest_new_files(spark, first, **paths) > 0
     assert incremental.ingest_new_files(spark, first, **paths) == 0
     # A run stopped after writing its rows but before recording its files.
-    incremental.load_batch(raw_lines.classify_lines(second), target=paths["target"],
-                           quarantine=paths["quarantine"], batch=1)
+    incremental.load_batch(raw_lines.classify_lines(second), loads=paths["loads"], batch=1)
     assert committed.committed_parts(spark, paths["loaded"], "batch") == [0]
     incremental.ingest_new_files(spark, lines, **paths)
-    assert _same(incremental.read_loaded(spark, paths["target"], paths["loaded"]), raw_lines.parse_lines(lines))
-    quarantined = incremental.read_quarantined(spark, paths["quarantine"], paths["loaded"])
+    assert _same(incremental.read_loaded(spark, paths["loads"], paths["loaded"]), raw_lines.parse_lines(lines))
+    quarantined = incremental.read_quarantined(spark, paths["loads"], paths["loaded"])
     assert _same(quarantined, raw_lines.quarantine_lines(lines))
 
 
@@ -89,15 +88,15 @@ def test_ingest_and_latest_streams_restart(spark, sf_dir, scratch):
     for i, part in enumerate(_by_arrival(lines)):
         part.repartition(3, "file").write.parquet(f"{scratch}/in/{i}")
         for name, start in (
-            ("ingest", lambda s: jobs.ingest_stream(s, target=f"{scratch}/rows", quarantine=f"{scratch}/bad",
+            ("ingest", lambda s: jobs.ingest_stream(s, loads=f"{scratch}/loads",
                                                     checkpoint=f"{scratch}/ck-ingest", available_now=True)),
             ("latest", lambda s: jobs.latest_stream(s, target=f"{scratch}/latest",
                                                     checkpoint=f"{scratch}/ck-latest", available_now=True)),
         ):
             src = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 2).parquet(f"{scratch}/in/*")
             start(src).awaitTermination()
-    rows = committed.read_batches(spark, f"{scratch}/rows", raw_lines.PARSED_SCHEMA)
-    assert _same(rows, raw_lines.parse_lines(lines))
+    assert _same(incremental.read_loaded(spark, f"{scratch}/loads"), raw_lines.parse_lines(lines))
+    assert _same(incremental.read_quarantined(spark, f"{scratch}/loads"), raw_lines.quarantine_lines(lines))
     from zscorer.sources.deliveries import latest_rows
 
     assert _same(incremental.read_latest(spark, f"{scratch}/latest"), latest_rows(raw_lines.parse_lines(lines)))

@@ -16,7 +16,7 @@ from zscorer.operators.stats import fit
 from zscorer.plans import incremental
 from zscorer.plans.table_jobs import FEATURE_PREFIX, SCORE_SUFFIX, read_table
 from zscorer.sources import deliveries, raw_lines
-from zscorer.sources.raw_lines import EXPECTED_COLUMNS, QUARANTINE_COLUMNS
+from zscorer.sources.raw_lines import EXPECTED_COLUMNS
 from zscorer.sources.workspace import job_dir
 
 LINES_TABLE = "feature_csv_lines"
@@ -63,23 +63,14 @@ FAMILY_ONE = [c for c in EXPECTED_COLUMNS if c.startswith(FEATURE_PREFIX)]
 def standardize_raw_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse raw lines once, quarantine bad ones, fit on good ``train`` rows, score good ``test`` rows.
 
-    Writes under ``out_dir``, which must not hold these tables yet: ``lines/`` (good rows and rejected lines of one
-    parse, partitioned by status), whose ``status=rejected`` part is the
-    quarantine, and ``scores/``, the scored rows. Returns the scores read back:
-    ``file, line_no, id, id_job`` and one ``_stand`` column per family-1 feature.
+    Writes under ``out_dir``, which must not hold these tables yet: ``lines/``
+    (good rows and rejected lines of one parse, partitioned by status), whose
+    ``status=rejected`` part is the quarantine, and ``scores/``, the scored
+    rows. Returns the scores read back: ``file, line_no, id, id_job`` and one
+    ``_stand`` column per family-1 feature.
     """
-    classified = raw_lines.classify_lines(lines).where(F.col("status").isin("good", "rejected"))
-    good = F.col("status") == "good"
-    staged = classified.select(
-        *[
-            F.when(~good, F.col(c)).alias(c) if c in ("line", "reason")
-            else F.when(good, F.col(c)).alias(c) if c in EXPECTED_COLUMNS
-            else F.col(c)
-            for c in classified.columns
-        ]
-    )
-    staged.write.partitionBy("status").parquet(f"{out_dir}/lines")
-    parsed = spark.read.parquet(f"{out_dir}/lines").where(F.col("status") == "good")
+    incremental.write_classified(raw_lines.classify_lines(lines), f"{out_dir}/lines")
+    parsed = incremental.good_part(spark.read.schema(incremental.LOADS_SCHEMA).parquet(f"{out_dir}/lines"))
     stats = fit(parsed.where(F.col("source") == "train"), FAMILY_ONE)
     apply_rows = parsed.where(F.col("source") == "test").select(
         "file", "line_no", "id", "id_job", *FAMILY_ONE
@@ -89,11 +80,8 @@ def standardize_raw_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (
-        spark.read.parquet(f"{out_dir}/lines")
-        .where(F.col("status") == "rejected")
-        .select(*QUARANTINE_COLUMNS)
-    )
+    """The quarantined lines a ``standardize_raw_lines`` run wrote under ``out_dir``."""
+    return incremental.rejected_part(spark.read.schema(incremental.LOADS_SCHEMA).parquet(f"{out_dir}/lines"))
 
 
 def raw_csv_standardize_job(spark: SparkSession, base: str) -> DataFrame:

@@ -14,13 +14,7 @@ from pyspark.sql import types as T
 from zscorer.sources import committed
 from zscorer.sources.workspace import ensure_checkpoint_dir
 from zscorer.sources.deliveries import latest_rows
-from zscorer.sources.raw_lines import (
-    PARSED_SCHEMA,
-    classify_lines,
-    good_rows,
-    join_per_file,
-    rejected_lines,
-)
+from zscorer.sources.raw_lines import PARSED_SCHEMA, TYPED_SCHEMA, classify_lines, join_per_file
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -33,21 +27,55 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 LOADED_SCHEMA = T.StructType([T.StructField("file", T.StringType())])
 
+# One parse of a batch: typed values on good rows, text and reason on rejected
+# lines, and the status as the partition column.
+LOADS_SCHEMA = T.StructType(
+    [
+        *PARSED_SCHEMA.fields,
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+TYPED_COLUMNS = [f.name for f in TYPED_SCHEMA.fields]
+
 
-def load_batch(
-    classified: DataFrame, *, target: str, quarantine: str, batch: int, attempt: str | None = None
-) -> str:
-    """Write one batch's good rows and rejected lines as batch ``batch`` of each table.
+def write_classified(classified: DataFrame, path: str) -> None:
+    """Write the good rows and rejected lines of one parse to a new folder, in one pass.
 
-    Both are written under one attempt id, which is returned. The classified
-    lines are checkpointed first, so both tables come from one parse of the
-    batch and the lineage back to the raw lines is cut.
+    The folder is partitioned by ``status``: ``status=good`` holds the typed
+    rows, ``status=rejected`` the quarantined lines with their text and
+    reason. Lines that are headers or skipped are not written.
+    """
+    good = F.col("status") == "good"
+    kept = classified.where(F.col("status").isin("good", "rejected"))
+    staged = kept.select(
+        *[
+            F.when(good, F.col(c)).alias(c) if c in TYPED_COLUMNS
+            else F.when(~good, F.col(c)).alias(c) if c in ("line", "reason")
+            else F.col(c)
+            for c in LOADS_SCHEMA.fieldNames()
+        ]
+    )
+    staged.write.mode("errorifexists").partitionBy("status").parquet(path)
+
+
+def good_part(loads: DataFrame) -> DataFrame:
+    return loads.where(F.col("status") == "good").select(*PARSED_SCHEMA.fieldNames())
+
+
+def rejected_part(loads: DataFrame) -> DataFrame:
+    return loads.where(F.col("status") == "rejected").select(*QUARANTINE_SCHEMA.fieldNames())
+
+
+def load_batch(classified: DataFrame, *, loads: str, batch: int, attempt: str | None = None) -> str:
+    """Write one batch's classified lines as a new attempt of batch ``batch``; return the attempt id.
+
+    Good rows and rejected lines come from one parse and one write (see
+    ``write_classified``).
     """
     attempt = attempt or committed.new_attempt()
-    ensure_checkpoint_dir(classified.sparkSession)
-    staged = classified.where(F.col("status").isin("good", "rejected")).checkpoint()
-    committed.append_batch(good_rows(staged), target, batch, attempt)
-    committed.append_batch(rejected_lines(staged), quarantine, batch, attempt)
+    write_classified(classified, committed.attempt_path(loads, "batch", batch, attempt))
     return attempt
 
 
@@ -55,21 +83,20 @@ def ingest_new_files(
     spark: SparkSession,
     offered: DataFrame,
     *,
-    target: str,
-    quarantine: str,
+    loads: str,
     loaded: str,
     max_broadcast_bytes: int | None = None,
 ) -> int:
     """Load every offered file whose name is not yet recorded; return the number of new files.
 
     ``offered`` holds whole files as raw lines (``file, line_no, line,
-    received_at``). Good rows are appended to ``target``, rejected lines to
-    ``quarantine``, and the names of the loaded files to ``loaded`` — last, as
-    the commit of the run, under the same attempt id. Readers take from
-    ``target`` and ``quarantine`` only the attempts the record names, so a run
-    stopped before its commit is invisible and its rerun loads those files
-    again in a new attempt: no line is lost or loaded twice. A file name,
-    including a ``-retry.csv`` one, is loaded once.
+    received_at``). Each run appends one batch to ``loads`` — its good rows
+    and its quarantined lines, from one parse — and then records the names of
+    the files it loaded in ``loaded``, under the same attempt id, as the
+    commit of the run. Readers take only the attempts the record names, so a
+    run stopped before its commit is invisible and its rerun loads those
+    files again in a new attempt: no line is lost or loaded twice. A file
+    name, including a ``-retry.csv`` one, is loaded once.
     """
     done = committed.committed_parts(spark, loaded, "batch")
     batch = (done[-1] + 1) if done else 0
@@ -80,9 +107,7 @@ def ingest_new_files(
     count = names.count()
     if count == 0:
         return 0
-    attempt = load_batch(
-        classify_lines(fresh, max_broadcast_bytes), target=target, quarantine=quarantine, batch=batch
-    )
+    attempt = load_batch(classify_lines(fresh, max_broadcast_bytes), loads=loads, batch=batch)
     committed.append_batch(names, loaded, batch, attempt)
     return count
 
@@ -91,14 +116,20 @@ def _recorded(spark: SparkSession, loaded: str) -> dict[int, str]:
     return {n: a[0] for n, a in committed.committed_attempts(spark, loaded, "batch").items()}
 
 
-def read_loaded(spark: SparkSession, target: str, loaded: str) -> DataFrame:
-    """The parsed rows of every load the record ``loaded`` committed."""
-    return committed.read_batches(spark, target, PARSED_SCHEMA, _recorded(spark, loaded))
+def read_loads(spark: SparkSession, loads: str, loaded: str | None = None) -> DataFrame:
+    """Every committed batch of a loads table: those the record ``loaded`` names, or one attempt each."""
+    chosen = _recorded(spark, loaded) if loaded is not None else None
+    return committed.read_batches(spark, loads, LOADS_SCHEMA, chosen)
+
+
+def read_loaded(spark: SparkSession, loads: str, loaded: str | None = None) -> DataFrame:
+    """The parsed rows of every committed load."""
+    return good_part(read_loads(spark, loads, loaded))
 
 
-def read_quarantined(spark: SparkSession, quarantine: str, loaded: str) -> DataFrame:
-    """The rejected lines of every load the record ``loaded`` committed."""
-    return committed.read_batches(spark, quarantine, QUARANTINE_SCHEMA, _recorded(spark, loaded))
+def read_quarantined(spark: SparkSession, loads: str, loaded: str | None = None) -> DataFrame:
+    """The quarantined lines of every committed load."""
+    return rejected_part(read_loads(spark, loads, loaded))
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, *, target: str, version: int | None = None) -> int:

@@ -77,7 +77,8 @@ def read_parts(
     if not chosen:
         return spark.createDataFrame([], schema)
     paths = [attempt_path(table, kind, n, a) for n, a in sorted(chosen.items())]
-    return spark.read.schema(schema).parquet(*paths)
+    read = spark.read.schema(schema).option("basePath", table.rstrip("/")).parquet(*paths)
+    return read.select(*schema.fieldNames())
 
 
 def append_batch(df: DataFrame, table: str, batch: int, attempt: str | None = None) -> str:

@@ -8,8 +8,8 @@ restarted on the same checkpoint neither loses nor repeats input:
   each batch visible exactly once.
 * ``fit_stream``     keeps a running count, mean and sample deviation per
   feature in Spark's state store and replaces a statistics table each batch.
-* ``ingest_stream``  parses arriving delivered files and appends good rows and
-  quarantined lines, one ``batch=N`` part per micro-batch.
+* ``ingest_stream``  parses arriving delivered files and appends their good rows
+  and quarantined lines, one ``batch=N`` part per micro-batch.
 * ``latest_stream``  merges arriving good rows into a keyed snapshot table.
 
 ``foreachBatch`` writes are keyed by the micro-batch id: a batch replayed
@@ -116,19 +116,20 @@ def read_stats(spark: SparkSession, stats_table: str) -> DataFrame:
 def ingest_stream(
     lines_stream: DataFrame,
     *,
-    target: str,
-    quarantine: str,
+    loads: str,
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Parse arriving delivered files; append good rows to ``target``, rejected lines to ``quarantine``.
+    """Parse arriving delivered files; append their good rows and quarantined lines to ``loads``.
 
     Each micro-batch must hold whole files (one source file per delivered
-    file gives that). Batch N is written to ``batch=N`` of both tables.
+    file gives that). Batch N is written, from one parse, as part
+    ``batch=N`` of ``loads``; ``read_loaded`` and ``read_quarantined`` of
+    ``plans.incremental`` read its two halves.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_batch(classify_lines(batch), target=target, quarantine=quarantine, batch=batch_id)
+        load_batch(classify_lines(batch), loads=loads, batch=batch_id)
 
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return _start(writer, available_now)
