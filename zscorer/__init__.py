@@ -14,6 +14,7 @@ from zscorer.functions import (
     suffix_rule,
     zscore,
 )
+from zscorer.operators.series import line_series, pair_points, preview, scatter_series, top_abs_scores
 from zscorer.operators.standardize import score, standardize, standardize_distinct
 from zscorer.operators.stats import (
     FeatureStats,
@@ -25,8 +26,21 @@ from zscorer.operators.stats import (
     fit,
     stats_table,
 )
+from zscorer.sources.csv_files import read_csv, read_csv_dir, write_csv
+from zscorer.sources.raw_lines import classify_lines, parse_lines, quarantine_lines
 
 __all__ = [
+    "classify_lines",
+    "line_series",
+    "pair_points",
+    "parse_lines",
+    "preview",
+    "quarantine_lines",
+    "read_csv",
+    "read_csv_dir",
+    "scatter_series",
+    "top_abs_scores",
+    "write_csv",
     "FeatureStats",
     "FittedStats",
     "attach_stats",
