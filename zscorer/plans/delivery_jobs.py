@@ -23,30 +23,37 @@ LINES_TABLE = "feature_csv_lines"
 
 
 def read_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The raw-lines table in ``base``."""
     return read_table(spark, base, LINES_TABLE)
 
 
 def csv_lines_parse_job(spark: SparkSession, base: str) -> DataFrame:
+    """Typed rows of every delivered line that parses fully."""
     return raw_lines.parse_lines(read_lines(spark, base))
 
 
 def csv_line_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivered line that cannot be loaded, with the reason."""
     return raw_lines.quarantine_lines(read_lines(spark, base))
 
 
 def file_load_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivered file: lines loaded, rejected and skipped."""
     return raw_lines.file_load_summary(raw_lines.classify_lines(read_lines(spark, base)))
 
 
 def csv_header_check_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each delivered file's header checked against the expected columns."""
     return raw_lines.header_check(read_lines(spark, base))
 
 
 def late_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered files received after their export date."""
     return deliveries.late_files(read_lines(spark, base))
 
 
 def duplicate_deliveries_job(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered files identical to an earlier one, with the earliest such file."""
     return deliveries.duplicate_deliveries(read_lines(spark, base))
 
 
@@ -85,5 +92,6 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def raw_csv_standardize_job(spark: SparkSession, base: str) -> DataFrame:
+    """Standardize straight from the delivered lines: parse, quarantine, fit on train, score test."""
     return standardize_raw_lines(spark, read_lines(spark, base), job_dir(spark, "raw-standardize"))
 

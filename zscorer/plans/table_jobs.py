@@ -42,10 +42,12 @@ PREVIEW_ROWS = 20
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` in the folder ``base``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
 def fit_and_apply(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The fit table and the apply table in ``base``."""
     return read_table(spark, base, FIT_TABLE), read_table(spark, base, APPLY_TABLE)
 
 
@@ -58,20 +60,24 @@ def standardize_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_columns(df: DataFrame) -> list[str]:
+    """The score columns of a standardized table (their names keep the feature prefix)."""
     return columns_with_prefix(df, FEATURE_PREFIX)
 
 
 def column_mean_job(spark: SparkSession, base: str) -> DataFrame:
+    """The fit table's mean of each ``feature_type_1_`` feature, as one FLOAT row."""
     fit_df = read_table(spark, base, FIT_TABLE)
     return column_means(fit_df, columns_with_prefix(fit_df, FEATURE_PREFIX))
 
 
 def column_stddev_job(spark: SparkSession, base: str) -> DataFrame:
+    """The fit table's sample standard deviation of each ``feature_type_1_`` feature, as one FLOAT row."""
     fit_df = read_table(spark, base, FIT_TABLE)
     return column_stddevs(fit_df, columns_with_prefix(fit_df, FEATURE_PREFIX))
 
 
 def attach_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every apply row's id with the fit table's mean and deviation of each feature."""
     fit_df, apply_df = fit_and_apply(spark, base)
     return attach_stats(apply_df, fit_df, columns_with_prefix(apply_df, FEATURE_PREFIX), keep=["id"])
 
@@ -82,6 +88,7 @@ LITERAL_STDDEV = 95.0
 
 
 def zscore_literal_job(spark: SparkSession, base: str) -> DataFrame:
+    """``feature_type_1_0`` of the apply table scored against a fixed mean and deviation."""
     apply_df = read_table(spark, base, APPLY_TABLE)
     return apply_df.select(
         "id", zscore("feature_type_1_0", LITERAL_MEAN, LITERAL_STDDEV).alias("z")
@@ -89,10 +96,12 @@ def zscore_literal_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def select_by_prefix_job(spark: SparkSession, base: str) -> DataFrame:
+    """The apply table's ``feature_type_1_`` columns only, in schema order."""
     return select_by_prefix(read_table(spark, base, APPLY_TABLE), FEATURE_PREFIX)
 
 
 def replace_columns_job(spark: SparkSession, base: str) -> DataFrame:
+    """The apply table with its ``feature_type_1_`` columns replaced in place by their FLOAT value."""
     apply_df = read_table(spark, base, APPLY_TABLE)
     return replace_columns(
         apply_df, columns_with_prefix(apply_df, FEATURE_PREFIX), lambda c, _: c.cast("float")
@@ -100,6 +109,7 @@ def replace_columns_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rename_columns_job(spark: SparkSession, base: str) -> DataFrame:
+    """The apply table with its ``feature_type_1_`` columns renamed with the ``_stand`` suffix."""
     apply_df = read_table(spark, base, APPLY_TABLE)
     return rename_columns(
         apply_df, columns_with_prefix(apply_df, FEATURE_PREFIX), suffix_rule(SCORE_SUFFIX)
@@ -107,25 +117,30 @@ def rename_columns_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scatter_series_job(spark: SparkSession, base: str) -> DataFrame:
+    """Chart rows of every score column of the standardized table against id."""
     scored = standardize_job(spark, base)
     return series.scatter_series(scored, X_COLUMN, score_columns(scored))
 
 
 def line_series_job(spark: SparkSession, base: str) -> DataFrame:
+    """Chart lines of every score column, points in id order, against ``feature_type_10_0``."""
     scored = standardize_job(spark, base)
     return series.line_series(scored, "feature_type_10_0", score_columns(scored), order_by=X_COLUMN)
 
 
 def pair_points_job(spark: SparkSession, base: str) -> DataFrame:
+    """The first score column against the second, as points."""
     scored = standardize_job(spark, base)
     return series.pair_points(scored, "feature_type_1_0_stand", "feature_type_1_1_stand")
 
 
 def preview_job(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 standardized rows with the smallest id."""
     return series.preview(standardize_job(spark, base), X_COLUMN, PREVIEW_ROWS)
 
 
 def top_abs_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 score cells of the standardized table farthest from the mean."""
     scored = standardize_job(spark, base)
     return series.top_abs_scores(scored, score_columns(scored), keep=("id", "id_job"), n=20)
 
@@ -143,6 +158,7 @@ def standardize_null_degenerate_job(spark: SparkSession, base: str) -> DataFrame
 
 
 def standardize_distinct_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    """Standardize after removing exactly repeated rows from both tables."""
     fit_df, apply_df = fit_and_apply(spark, base)
     return standardize_distinct(
         apply_df, fit_on=fit_df, prefix=FEATURE_PREFIX, rename=suffix_rule(SCORE_SUFFIX)
@@ -177,6 +193,7 @@ def score_with_stats_table(apply_df: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def score_with_fitted_stats_job(spark: SparkSession, base: str) -> DataFrame:
+    """Fit once into a statistics table, then score the apply table from that table alone."""
     fit_df, apply_df = fit_and_apply(spark, base)
     path = job_dir(spark, "fit-stats")
     write_fit_stats(fit_df, columns_with_prefix(fit_df, FEATURE_PREFIX), path)
@@ -193,27 +210,32 @@ SCHEMA_CHECK_NAMES = (
 
 
 def feature_schema_check_job(spark: SparkSession, base: str) -> DataFrame:
+    """Presence, type and usability of every requested feature in both tables."""
     fit_df, apply_df = fit_and_apply(spark, base)
     return checks.feature_schema_check(spark, fit_df, apply_df, SCHEMA_CHECK_NAMES)
 
 
 def degenerate_features_job(spark: SparkSession, base: str) -> DataFrame:
+    """Fit-table features that cannot be standardized, with the reason."""
     fit_df = read_table(spark, base, FIT_TABLE)
     return degenerate_features(fit_df, columns_with_prefix(fit_df, ALL_FEATURES_PREFIX))
 
 
 def feature_value_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    """NULLs, NaNs, infinities and the finite range of every feature of both tables."""
     fit_df, apply_df = fit_and_apply(spark, base)
     cols = columns_with_prefix(fit_df, ALL_FEATURES_PREFIX)
     return checks.feature_value_profile({FIT_TABLE: fit_df, APPLY_TABLE: apply_df}, cols)
 
 
 def fit_self_check_job(spark: SparkSession, base: str) -> DataFrame:
+    """The fit table scored with its own statistics must give mean 0 and deviation 1 per feature."""
     fit_df = read_table(spark, base, FIT_TABLE)
     return checks.fit_self_check(fit_df, columns_with_prefix(fit_df, FEATURE_PREFIX))
 
 
 def repeated_rows_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ids found more than once in either table, and whether their copies agree."""
     fit_df, apply_df = fit_and_apply(spark, base)
     return checks.repeated_rows_report({FIT_TABLE: fit_df, APPLY_TABLE: apply_df}, key="id")
 
