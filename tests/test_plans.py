@@ -64,3 +64,24 @@ def test_raw_lines_fall_back_to_shuffle_join_beyond_bound(spark, sf_dir):
         assert expected.exceptAll(capped).count() == 0 and capped.exceptAll(expected).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _jobs_while(spark, group, build):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        build()
+    finally:
+        spark.sparkContext.setJobGroup("other", "other")
+    return len(tracker.getJobIdsForGroup(group))
+
+
+def test_top_cells_and_attached_stats_are_lazy(spark, sf_dir):
+    from zscorer.operators.series import top_abs_scores
+    from zscorer.operators.stats import attach_stats
+
+    train = spark.read.parquet(f"{sf_dir}/feature_train.parquet")
+    test = spark.read.parquet(f"{sf_dir}/feature_test.parquet")
+    cols = [c for c in test.columns if c.startswith("feature_type_1_")]
+    assert _jobs_while(spark, "lazy-top", lambda: top_abs_scores(test, cols, keep=("id", "id_job"))) == 0
+    assert _jobs_while(spark, "lazy-attach", lambda: attach_stats(test, train, cols)) == 0
