@@ -141,3 +141,14 @@ def test_latest_rows_equal_upserts_in_arrival_order(spark, sf_dir):
     for r in sorted(parsed.collect(), key=lambda r: (r["received_at"], r["file"].encode(), r["line_no"])):
         table[(r["source"], r["id"])] = (r["file"], r["line_no"])
     assert latest == table
+
+
+def test_late_files_do_not_depend_on_the_session_time_zone(spark, sf_dir):
+    lines = spark.read.parquet(f"{sf_dir}/feature_csv_lines.parquet")
+    utc = sorted(tuple(r) for r in deliveries.late_files(lines).select("file", "days_late").collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        west = sorted(tuple(r) for r in deliveries.late_files(lines).select("file", "days_late").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == west and utc

@@ -247,3 +247,19 @@ def test_attach_stats_is_one_lazy_scalar_aggregate(spark):
     rows = out.collect()
     assert len(rows) == 3 and all(r["feature_type_1_0_mean"] == 2.0 for r in rows)
     assert all(r["feature_type_1_1_stddev"] == 10.0 for r in rows)
+
+
+def test_results_and_errors_do_not_depend_on_ansi_mode(spark, sf_dir):
+    train = spark.read.parquet(f"{sf_dir}/feature_train.parquet")
+    test = spark.read.parquet(f"{sf_dir}/feature_test.parquet")
+    cols = [c for c in test.columns if c.startswith("feature_type_1_")]
+    strict = standardize(test, fit_on=train, cols=cols).collect()
+    zero = spark.createDataFrame([(5.0, 1.0, 0.0)], "x double, m double, s double")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lenient = standardize(test, fit_on=train, cols=cols).collect()
+        with pytest.raises(Exception, match="zero"):
+            zero.select(zscore("x", "m", "s")).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert sorted(map(tuple, strict), key=str) == sorted(map(tuple, lenient), key=str)
