@@ -262,4 +262,10 @@ def test_results_and_errors_do_not_depend_on_ansi_mode(spark, sf_dir):
             zero.select(zscore("x", "m", "s")).collect()
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
-    assert sorted(map(tuple, strict), key=str) == sorted(map(tuple, lenient), key=str)
+    def rows(collected):
+        return sorted(
+            (tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in collected),
+            key=str,
+        )
+
+    assert rows(strict) == rows(lenient)
