@@ -151,7 +151,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--suffix", default="_stand", help="appended to each scored feature")
     parser.add_argument("--single-file", action="store_true", help="write one part file")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("standardize-csv").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("standardize-csv")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     standardize_csv(
         spark,
         fit_path=args.fit,
