@@ -112,3 +112,15 @@ def test_text_in_a_feature_fails_the_job(spark, scratch):
     with pytest.raises(Exception, match="feature_type_1_0"):
         standardize_csv(spark, fit_path=fit, apply_path=app, output_path=f"{scratch}/out",
                         prefix="feature_type_1_")
+
+
+def test_command_line_job(spark, scratch):
+    from zscorer.plans.csv_jobs import main
+
+    fit = put(f"{scratch}/train", "a.csv", TRAIN)
+    app = put(f"{scratch}/test", "a.csv", TEST)
+    main(["--fit", fit, "--apply", app, "--output", f"{scratch}/out", "--prefix", "feature_type_1_", "--single-file"])
+    parts = glob.glob(f"{scratch}/out/*.csv")
+    assert len(parts) == 1
+    header = open(parts[0]).readline().strip()
+    assert header == "id,id_job,feature_type_1_0_stand,feature_type_1_1_stand,feature_type_10_0"
