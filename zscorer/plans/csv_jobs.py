@@ -105,19 +105,19 @@ def standardize_report(
     """Deliver a scored table the way a report needs it, without collecting it.
 
     Writes, into a folder that must not hold them yet, ``scored/`` (the
-    table as CSV with a header), ``preview/`` (the
-    ``preview_rows`` rows with the smallest ``x``, as CSV) and ``series/``
-    (chart rows ``series, x, y`` of every score column against ``x``, as
-    Parquet). The table is scored once, for the CSV write; the preview and
-    the series read the written folder. Returns the series.
+    table as CSV with a header), ``preview/`` (the ``preview_rows`` rows with
+    the smallest ``x``, as CSV) and ``series/`` (chart rows ``series, x, y``
+    of every score column against ``x``, as Parquet), and returns the series.
+    Scoring is a map-only projection of the apply table, so the preview and
+    the series recompute it from the columnar input rather than parse the
+    written CSV back; float32 scores survive the CSV text exactly, so both
+    hold the written values.
     """
-    schema = scored.schema
+    cols = columns_with_prefix(scored, prefix)
     write_csv(scored, f"{output_path}/scored", mode="errorifexists")
-    written = read_csv(spark, f"{output_path}/scored", schema)
-    cols = columns_with_prefix(written, prefix)
-    preview_rows_df = series.preview(written, x, preview_rows)
-    write_csv(preview_rows_df, f"{output_path}/preview", single_file=True, mode="errorifexists")
-    series.scatter_series(written, x, cols).write.parquet(f"{output_path}/series")
+    top = series.preview(scored, x, preview_rows)
+    write_csv(top, f"{output_path}/preview", single_file=True, mode="errorifexists")
+    series.scatter_series(scored, x, cols).write.parquet(f"{output_path}/series")
     return spark.read.parquet(f"{output_path}/series")
 
 
