@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zscorer.operators.joins import broadcast_if_small
 from zscorer.sources import committed
 from zscorer.sources.workspace import ensure_checkpoint_dir
 from zscorer.sources.deliveries import latest_rows
@@ -132,14 +133,26 @@ def read_quarantined(spark: SparkSession, loads: str, loaded: str | None = None)
     return rejected_part(read_loads(spark, loads, loaded))
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, *, target: str, version: int | None = None) -> int:
+def merge_latest(
+    spark: SparkSession,
+    updates: DataFrame,
+    *,
+    target: str,
+    version: int | None = None,
+    max_broadcast_bytes: int | None = None,
+) -> int:
     """Upsert parsed rows into a snapshot table keyed by ``(source, id)``; newest version wins.
 
     The new snapshot is the previous one plus ``updates``, reduced to the row
     with the greatest ``(received_at, file, line_no)`` per key, written as the
-    next version. The reduction is idempotent, so rerunning a merge gives the
-    same table. ``version`` pins the number written (streams pass their batch
-    id so that a replayed batch rebuilds the same version from the one before).
+    next version. Only keys present in ``updates`` can change: the updates
+    are computed once and written beside the table (``_updates/``), their
+    keys mark the previous snapshot through a join (broadcast when measured
+    small), the other rows are copied as they are, and only the marked rows
+    and the updates are reduced. The reduction is idempotent, so rerunning a
+    merge gives the same table. ``version`` pins the number written (streams
+    pass their batch id so that a replayed batch rebuilds the same version
+    from the one before).
     """
     if version is None:
         last = committed.latest_version(spark, target)
@@ -147,8 +160,24 @@ def merge_latest(spark: SparkSession, updates: DataFrame, *, target: str, versio
         base_version = last
     else:
         base_version = committed.latest_version(spark, target, below=version)
-    base = committed.read_version(spark, target, base_version, PARSED_SCHEMA)
-    merged = latest_rows(base.unionByName(updates.select(*PARSED_SCHEMA.fieldNames())))
+    new_rows = updates.select(*PARSED_SCHEMA.fieldNames())
+    if base_version is None:
+        merged = latest_rows(new_rows)
+    else:
+        staged = committed.write_part(new_rows, f"{target.rstrip('/')}/_updates", "version", version)
+        new_rows = spark.read.schema(PARSED_SCHEMA).parquet(
+            committed.attempt_path(f"{target.rstrip('/')}/_updates", "version", version, staged)
+        )
+        base = committed.read_version(spark, target, base_version, PARSED_SCHEMA)
+        keys = new_rows.select(
+            F.col("source").alias("k_source"), F.col("id").alias("k_id")
+        ).distinct()
+        keys = broadcast_if_small(keys, 24, ["k_source"], max_broadcast_bytes)
+        match = base["source"].eqNullSafe(keys["k_source"]) & (base["id"] == keys["k_id"])
+        marked = base.join(keys, match, "left").withColumn("touched_", F.col("k_id").isNotNull())
+        kept = marked.where(~F.col("touched_")).select(*PARSED_SCHEMA.fieldNames())
+        touched = marked.where(F.col("touched_")).select(*PARSED_SCHEMA.fieldNames())
+        merged = kept.unionByName(latest_rows(touched.unionByName(new_rows)))
     committed.write_part(merged, target, "version", version)
     return version
 
