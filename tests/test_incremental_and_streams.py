@@ -100,3 +100,19 @@ def test_ingest_and_latest_streams_restart(spark, sf_dir, scratch):
     from zscorer.sources.deliveries import latest_rows
 
     assert _same(incremental.read_latest(spark, f"{scratch}/latest"), latest_rows(raw_lines.parse_lines(lines)))
+
+
+def test_merge_matches_keys_whose_source_is_null(spark, scratch):
+    import datetime as dt
+
+    # Made-up parsed rows: files at the top level have no kind segment, so their source is NULL.
+    def rows(file, hour, value):
+        return [(None, file, 2, dt.datetime(2026, 3, 3, hour), 7, None, *([value] * 10), *([0.5] * 5), 1)]
+
+    first = spark.createDataFrame(rows("a.csv", 1, 1), raw_lines.PARSED_SCHEMA)
+    second = spark.createDataFrame(rows("b.csv", 2, 2), raw_lines.PARSED_SCHEMA)
+    target = f"{scratch}/latest"
+    incremental.merge_latest(spark, first, target=target)
+    incremental.merge_latest(spark, second, target=target)
+    got = incremental.read_latest(spark, target).collect()
+    assert [(r["file"], r["feature_type_1_0"]) for r in got] == [("b.csv", 2)]
