@@ -10,9 +10,11 @@ computed:
 3. Of the rest, each row keeps its rarest shingles, just so many that two
    similar rows must have one of them in common.
 4. Rows are compared by full overlap with one pivot of each common shingle,
-   then the rows that are still apart with each other. Rows known to be
-   connected are not compared again, so a group of many near copies costs
-   about one comparison per member, and no link that joins two groups is lost.
+   then the rows that are still apart with each other. The pivot is the row
+   with the fewest rare shingles, as an original has among its edited copies.
+   Rows known to be connected are not compared again, so a group of many near
+   copies costs about one comparison per member, and no link that joins two
+   groups is lost.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ from zscorer.operators.joins import broadcast_if_small
 SHINGLE_WORDS = 5
 #: The least similarity of a link, in hundredths.
 SIMILARITY = 75
-#: Turns in which groups are joined through pivots before the rest is compared pair by pair.
-PIVOT_TURNS = 3
+#: Turns in which groups are joined through pivots (the plainest member, then the oddest) before the rest is compared pair by pair.
+PIVOT_TURNS = 1
 
 
 def _sets(chunk: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -81,7 +83,11 @@ def _describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _rarest_first(docs: DataFrame, size: int, similarity: int) -> DataFrame:
-    """(set_id, n, shingles, prefix): each set and those of its shingles, rarest first, that a partner must meet."""
+    """(set_id, n, oddity, shingles, prefix) for each set.
+
+    ``prefix`` has those of its shingles, rarest first, of which a partner must
+    have one; ``oddity`` is the mean of one over the frequency of its shingles.
+    """
     buckets = bucket_count(docs)
 
     def describe(chunk):
@@ -100,12 +106,13 @@ def _rarest_first(docs: DataFrame, size: int, similarity: int) -> DataFrame:
         for part, often in zip(np.split(keys, ends)[:-1], np.split(frequency, ends)[:-1]):
             keep = len(part) - -(-similarity * len(part) // 100) + 1
             prefix = part[np.lexsort((part, often))[:keep]] if len(part) else part
-            rows.append((_set_id(part), len(part), part.view(np.int64), prefix.view(np.int64)))
-        names = ("set_id", "n", "shingles", "prefix")
-        types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            oddity = float((1 / often).mean()) if len(part) else 1.0
+            rows.append((_set_id(part), len(part), oddity, part.view(np.int64), prefix.view(np.int64)))
+        names = ("set_id", "n", "oddity", "shingles", "prefix")
+        types = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
         return [pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)]
 
-    schema = "set_id long, n long, shingles array<long>, prefix array<long>"
+    schema = "set_id long, n long, oddity double, shingles array<long>, prefix array<long>"
     return key_totals(docs, describe, finish, schema, buckets).dropDuplicates(["set_id"])
 
 
@@ -120,27 +127,29 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 def _set_links(sets: DataFrame, similarity: int) -> DataFrame:
     """Links between different sets, enough to connect all that are connected: (a, b)."""
-    posts = written(sets.select("set_id", "n", F.explode("prefix").alias("shingle")), "shingle-posts")
+    posts = written(sets.select("set_id", "n", "oddity", F.posexplode("prefix").alias("at", "shingle")), "shingle-posts")
     links = None
     for turn in range(PIVOT_TURNS + 1):
-        now = posts
-        if links is not None:
-            roots = components(links).withColumnsRenamed({"node": "set_id"})
-            now = now.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        if links is None:
+            now = posts.withColumn("root", F.col("set_id"))
         else:
-            now = now.withColumn("root", F.col("set_id"))
+            roots = components(links).withColumnsRenamed({"node": "set_id"})
+            now = posts.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         apart = now.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
         now = now.join(apart.where("low < high").select("shingle"), "shingle")
-        near = (100 * F.least("n", "m") >= similarity * F.greatest("n", "m")) & (F.col("root") != F.col("pivot_root"))
+        member = F.struct("oddity", "set_id", "n", "at", "root")
         if turn < PIVOT_TURNS:
-            # Another member is the pivot in each turn, as their hashes change with it.
-            key = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("h"), "set_id", "n", "root")
-            pivots = now.groupBy("shingle").agg(F.min(key).alias("p"))
-            pivots = pivots.select("shingle", F.col("p.set_id").alias("b"), F.col("p.n").alias("m"), F.col("p.root").alias("pivot_root"))
+            pivots = now.groupBy("shingle").agg((F.min if turn == 0 else F.max)(member).alias("p"))
         else:
-            pivots = now.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("root").alias("pivot_root"))
-            near = near & (F.col("set_id") < F.col("b"))
-        pairs = now.join(pivots, "shingle").where(near).select(F.col("set_id").alias("a"), "b").distinct()
+            pivots = now.select("shingle", member.alias("p"))
+        pairs = now.join(pivots, "shingle").where(
+            (F.col("root") != F.col("p.root"))
+            & (100 * F.least("n", "p.n") >= similarity * F.greatest("n", "p.n"))
+            # Were this the first shingle in common, enough would have to follow it in both.
+            & ((100 + similarity) * F.least(F.col("n") - F.col("at"), F.col("p.n") - F.col("p.at")) >= similarity * (F.col("n") + F.col("p.n")))
+            & (F.lit(turn < PIVOT_TURNS) | (F.col("set_id") < F.col("p.set_id")))
+        )
+        pairs = pairs.select(F.col("set_id").alias("a"), F.col("p.set_id").alias("b")).distinct()
         found = written(_verified(pairs, sets, similarity), "links")
         links = found if links is None else links.union(found)
     return links
