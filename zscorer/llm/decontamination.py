@@ -22,15 +22,15 @@ from zscorer.operators.joins import broadcast_if_small
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one in so many of its words lies in a benchmark window.
 HIT_SHARE = 20
-#: Runs of ASCII letters and digits and of all other non-ASCII characters, after A-Z became a-z.
-WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words, after A-Z became a-z: every ASCII character but letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BROADCAST_BYTES = 64 << 20
 
 
 def words_of(text: str | Column) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     lower = F.translate(text.cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lower, F.lit("")), F.lit(WORDS), F.lit(0))
+    return F.array_remove(F.split(F.coalesce(lower, F.lit("")), BETWEEN_WORDS), "")
 
 
 def item_windows(items: DataFrame, size: int) -> DataFrame:
