@@ -56,7 +56,10 @@ def feature_mean(name: str) -> Column:
 
 
 def feature_stddev(name: str) -> Column:
-    return F.stddev_samp(_as_double(name))
+    """The sample deviation; exactly 0 for a constant, which rounding of partial means would hide."""
+    x = _as_double(name)
+    constant = (F.count(x) > 1) & (F.min(x) == F.max(x)) & (F.abs(F.max(x)) < float("inf"))
+    return F.when(constant, F.lit(0.0)).otherwise(F.stddev_samp(x))
 
 
 def column_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ or pass this file to ``spark-submit`` with the same arguments.
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from zscorer.functions.columns import column, columns_with_prefix, columns_with_
 from zscorer.operators import series
 from zscorer.operators.standardize import score
 from zscorer.operators.stats import check_features, fit
-from zscorer.sources.csv_files import check_output_path, read_csv, read_csv_dir, write_csv
+from zscorer.sources.csv_files import check_output_path, read_csv, read_csv_dir, read_csv_text, write_csv
 
 
 def _strict_double(c: Column, name: str) -> Column:
@@ -44,11 +44,23 @@ def numeric_text_features(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def result_schema(apply_df: DataFrame, cols: Sequence[str], suffix: str) -> T.StructType:
+def check_number_text(df: DataFrame, cols: Sequence[str], table: str) -> None:
+    """Refuse text features holding text that is not a number, naming them; one aggregate over ``df``."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    text = [c for c in cols if isinstance(types.get(c), T.StringType)]
+    if not text:
+        return
+    bad = df.agg(*[F.count_if(column(c).isNotNull() & column(c).try_cast("double").isNull()) for c in text]).first()
+    named = [c for c, count in zip(text, bad) if count]
+    if named:
+        raise ValueError(f"{table} has non-numeric text in feature {', '.join(named)}")
+
+
+def result_schema(apply_df: DataFrame, cols: Sequence[str], rename: Callable[[str], str]) -> T.StructType:
     chosen = set(cols)
     return T.StructType(
         [
-            T.StructField(f.name + suffix, T.FloatType()) if f.name in chosen else f
+            T.StructField(rename(f.name), T.FloatType()) if f.name in chosen else f
             for f in apply_df.schema.fields
         ]
     )
@@ -65,32 +77,37 @@ def standardize_csv(
     fit_schema: T.StructType | None = None,
     apply_schema: T.StructType | None = None,
     single_file: bool = False,
+    rename: Callable[[str], str] | None = None,
 ) -> DataFrame:
     """Read fit and apply CSV folders, write the apply rows' float32 z-scores as a CSV folder.
 
     Features are the apply columns starting with ``prefix``; each is fitted on
     the fit folder (mean and sample deviation of its non-NULL values) and
-    replaced in place by ``<name><suffix>``. Everything is checked before the
+    replaced in place by ``<name><suffix>``, or the name that ``rename`` gives.
+    Without a schema all other columns are copied as the text they are. Everything is checked before the
     write: an output path overlapping an input, a feature missing from the
     fit table, non-numeric, or with under two values or zero deviation fails
     the job naming it. The output folder is overwritten, so a rerun after a
     stop leaves the same folder. Returns the written folder read back.
     """
     check_output_path(spark, output_path, [fit_path, apply_path])
-    fit_df = read_csv(spark, fit_path, fit_schema)
-    apply_df = read_csv(spark, apply_path, apply_schema)
+    rename = rename or suffix_rule(suffix)
+    fit_df = read_csv(spark, fit_path, fit_schema) if fit_schema else read_csv_text(spark, fit_path)
+    apply_df = read_csv(spark, apply_path, apply_schema) if apply_schema else read_csv_text(spark, apply_path)
     cols = columns_with_prefix(apply_df, prefix)
     missing = [c for c in cols if c not in fit_df.columns]
     if missing:
         raise ValueError(f"fit table has no column named: {', '.join(missing)}")
+    check_number_text(fit_df, cols, "fit table")
+    check_number_text(apply_df, cols, "apply table")
     fit_df = numeric_text_features(fit_df, cols)
     apply_df = numeric_text_features(apply_df, cols)
     check_features(fit_df, cols, "fit table")
     check_features(apply_df, cols, "apply table")
     stats = fit(fit_df, cols)
-    scored = score(apply_df, stats, suffix_rule(suffix))
+    scored = score(apply_df, stats, rename)
     write_csv(scored, output_path, single_file=single_file)
-    return read_csv(spark, output_path, result_schema(apply_df, cols, suffix))
+    return read_csv(spark, output_path, result_schema(apply_df, cols, rename))
 
 
 def standardize_report(

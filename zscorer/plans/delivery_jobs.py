@@ -33,8 +33,10 @@ def csv_lines_parse_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def csv_line_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
-    """Every delivered line that cannot be loaded, with the reason."""
-    return raw_lines.quarantine_lines(read_lines(spark, base))
+    """Write every delivered line that cannot be loaded, with the reason, to a new table; return that table."""
+    path = job_dir(spark, "quarantine")
+    raw_lines.quarantine_lines(read_lines(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def file_load_summary_job(spark: SparkSession, base: str) -> DataFrame:

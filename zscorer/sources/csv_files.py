@@ -21,13 +21,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     Without ``schema`` the types are inferred from the values (an extra pass);
     a value beyond 64 bits gives a DECIMAL column, and a column empty on every
-    line is a STRING of NULLs. With ``schema``, every file's header must name
-    the schema's columns in order, or the read fails: a value never lands in
-    another column.
+    line is a STRING of NULLs. Every file's header must name the same columns
+    in the same order (those of ``schema``, if given), or the read fails: a
+    value never lands in another column.
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
+        return reader.option("inferSchema", True).option("enforceSchema", False).csv(path)
     return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
@@ -44,9 +44,9 @@ def read_csv_dir(
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST").option("pathGlobFilter", "*.csv")
     if header_only:
-        return reader.csv(path)
+        return reader.option("enforceSchema", False).csv(path)
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
+        return reader.option("inferSchema", True).option("enforceSchema", False).csv(path)
     return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
@@ -58,6 +58,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/")
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with a header line, every column as the text it is; headers must agree."""
+    return spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
+
+
+def resolved(spark: SparkSession, path: str) -> list[str]:
+    """The qualified paths that ``path`` names, which may be a pattern."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [f.getPath().toString().rstrip("/") for f in found or []]
+
+
 def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
     """Refuse an output folder that is, contains or lies inside one of the inputs.
 
@@ -65,9 +78,9 @@ def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str]) -
     """
     out = qualified(spark, output)
     for src in inputs:
-        inp = qualified(spark, src)
-        if out == inp or inp.startswith(out + "/") or out.startswith(inp + "/"):
-            raise ValueError(f"output path {output!r} overlaps input path {src!r}")
+        for inp in {qualified(spark, src), *resolved(spark, src)}:
+            if out == inp or inp.startswith(out + "/") or out.startswith(inp + "/"):
+                raise ValueError(f"output path {output!r} overlaps input path {src!r}")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
