@@ -71,7 +71,7 @@ def key_totals(
     buckets: int,
     columns: int = 1,
     column: str = "text",
-    key_type: type = np.uint64,
+    key_bytes: int = 8,
 ) -> DataFrame:
     """Totals over all of ``docs``, given back chunk by chunk.
 
@@ -79,9 +79,10 @@ def key_totals(
     array of ``columns`` columns, or None for 1 each) and whatever ``finish``
     needs. ``finish(that, totals)`` gets an array of ``columns`` rows: the
     totals of the same keys, in ``bucket_order`` (sorted keys keep their
-    order), and returns rows of ``schema``. With ``key_type=np.uint32`` only
-    half of each key's bits travel: totals are then upper bounds, exceeded for
-    about one key in thousands at any size of the corpus. ``docs`` should be
+    order), and returns rows of ``schema``. Only the ``key_bytes``
+    low bytes of a key travel beside its bucket: with fewer than 8, totals are
+    upper bounds, exceeded for few keys (with 4, for one in thousands; with 5,
+    for a few in a million) at any size of the corpus. ``docs`` should be
     read from files, so that a repeated task sees the same chunks.
     """
 
@@ -90,14 +91,15 @@ def key_totals(
         for number, chunk in enumerate(text_chunks(batches, column)):
             keys, weights, rest = describe(chunk)
             order, starts = bucket_order(keys, buckets)
-            keys = keys[order].astype(key_type)
+            keys = keys[order]
             weights = weights if weights is None else weights[order]
             # The chunk's own notes travel through some bucket and come out with the answers.
             yield packed((task + number) % buckets, ~(task + number), rest, None)
             for k in np.flatnonzero(np.diff(starts)).tolist():
                 part = slice(starts[k], starts[k + 1])
                 own = None if weights is None else planes(np.ascontiguousarray(weights[part].T).reshape(-1))
-                yield packed(k, task + number, planes(keys[part]), own)
+                sent_keys = planes(keys[part])[: key_bytes * (part.stop - part.start)]
+                yield packed(k, task + number, sent_keys, own)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked: dict[int, list[tuple[int, np.ndarray, np.ndarray | None]]] = {}
@@ -106,7 +108,8 @@ def key_totals(
                 if row["chunk"] < 0:
                     yield packed(-1, ~row["chunk"], row["keys"], None)
                     continue
-                keys = from_planes(row["keys"], key_type)
+                missing = bytes(len(row["keys"]) // key_bytes * (8 - key_bytes))
+                keys = from_planes(row["keys"] + missing, np.uint64)
                 weights = row["weights"] and from_planes(row["weights"], np.uint32).reshape(columns, -1)
                 asked.setdefault(row["bucket"], []).append((row["chunk"], keys, weights))
         for bucket, rows in asked.items():

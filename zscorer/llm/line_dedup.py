@@ -97,7 +97,7 @@ def _open_lines(docs: DataFrame, min_words: int) -> DataFrame:
         met = np.bincount(line[totals[0] > 1], minlength=count) > 0
         return [pa.record_batch([pa.array(c[met]) for c in table], ["line", "doc_id", "line_no"])]
 
-    return key_totals(docs, describe, finish, "line long, doc_id long, line_no long", buckets, key_type=np.uint32)
+    return key_totals(docs, describe, finish, "line long, doc_id long, line_no long", buckets, key_bytes=5)
 
 
 def _variants(texts: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def _describe_sets(docs: DataFrame, size: int) -> DataFrame:
         return rows.append_column("n_shared", pa.array(shared, pa.int64())).to_batches()
 
     return key_totals(
-        docs, describe, finish, "doc_id long, n_shingles long, set_id long, n_shared long", buckets, key_type=np.uint32
+        docs, describe, finish, "doc_id long, n_shingles long, set_id long, n_shared long", buckets, key_bytes=4
     )
 
 
