@@ -9,6 +9,7 @@ whose names start with ``feature_type_1_``, scored into ``<name>_stand``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zscorer.functions.columns import (
     columns_with_prefix,
@@ -267,3 +268,34 @@ def standardize_report_job(spark: SparkSession, base: str) -> DataFrame:
         preview_rows=PREVIEW_ROWS,
     )
 
+
+
+def job_score_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per job posting, how far its extracts lie from the average, and its most extreme score.
+
+    Copies of a row count once, and rows without an id_job belong to no
+    posting. Equally extreme scores go to the smallest id, then the first
+    column name.
+    """
+    scored = standardize_job(spark, base).dropDuplicates(["id"]).where("id_job is not null")
+    cells = [
+        F.when(column(c).isNotNull(), F.struct(
+            (-F.abs(column(c))).alias("nearness"), "id", F.lit(c).alias("series"), column(c).alias("score")
+        ))
+        for c in scored.columns if c.startswith(FEATURE_PREFIX)
+    ]
+    known = F.filter(F.array(*cells), lambda c: c.isNotNull())
+    sizes = F.aggregate("cells", F.lit(0.0), lambda total, c: total - c["nearness"].cast("double"))
+    profile = scored.select("id_job", known.alias("cells")).groupBy("id_job").agg(
+        F.count(F.lit(1)).alias("extracts"),
+        F.sum(F.size("cells")).alias("scores"),
+        F.sum(sizes).alias("total"),
+        F.min(F.array_min("cells")).alias("farthest"),
+    )
+    return profile.select(
+        "id_job", "extracts", "scores",
+        F.when(F.col("scores") > 0, F.col("total") / F.col("scores")).alias("mean_abs_score"),
+        F.col("farthest.score").alias("farthest_score"),
+        F.col("farthest.id").alias("farthest_id"),
+        F.col("farthest.series").alias("farthest_series"),
+    )
