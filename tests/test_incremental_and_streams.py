@@ -102,6 +102,20 @@ def test_ingest_and_latest_streams_restart(spark, sf_dir, scratch):
     assert _same(incremental.read_latest(spark, f"{scratch}/latest"), latest_rows(raw_lines.parse_lines(lines)))
 
 
+def test_streams_with_their_own_checkpoints_fill_one_table(spark, sf_dir, scratch):
+    lines = spark.read.parquet(f"{sf_dir}/feature_csv_lines.parquet")
+    for i, part in enumerate(_by_arrival(lines)):
+        part.repartition(1).write.parquet(f"{scratch}/in/{i}")
+        src = spark.readStream.schema(lines.schema).parquet(f"{scratch}/in/{i}")
+        jobs.ingest_stream(src, loads=f"{scratch}/loads", checkpoint=f"{scratch}/a{i}", available_now=True).awaitTermination()
+        jobs.latest_stream(src, target=f"{scratch}/latest", checkpoint=f"{scratch}/b{i}", available_now=True).awaitTermination()
+    parsed = raw_lines.parse_lines(lines)
+    assert _same(incremental.read_loaded(spark, f"{scratch}/loads"), parsed)
+    from zscorer.sources.deliveries import latest_rows
+
+    assert _same(incremental.read_latest(spark, f"{scratch}/latest"), latest_rows(parsed))
+
+
 def test_merge_matches_keys_whose_source_is_null(spark, scratch):
     import datetime as dt
 

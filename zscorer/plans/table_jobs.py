@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zscorer.functions.columns import (
+    column,
     columns_with_prefix,
     rename_columns,
     replace_columns,

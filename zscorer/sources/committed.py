@@ -5,9 +5,11 @@ A table is a folder of Parquet sub-folders ``batch=N`` (append tables) or
 ``<kind>=N/attempt=<id>``, and an attempt counts only once Spark's job commit
 has written its ``_SUCCESS`` marker. Nothing is ever deleted: an attempt
 stopped midway stays invisible, and the rerun writes a new attempt beside it.
-When a part has several committed attempts (a streaming micro-batch replayed
-after a failure), they hold the same rows and the first by name is read;
-loads that record which attempt they committed read exactly that one.
+Streams number their batches from 0, so their attempts are named
+``<stream>-<id>``: of the attempts that one stream committed for a part (a
+micro-batch replayed after a failure) the first is read, as they hold the same
+rows, while parts of other streams count beside it. Loads that record which
+attempt they committed read exactly that one.
 Folders are listed through the Hadoop file system of the path, so the same
 code runs on local disk, HDFS or an object store.
 """
@@ -57,8 +59,14 @@ def attempt_path(table: str, kind: str, number: int, attempt: str) -> str:
     return f"{table.rstrip('/')}/{kind}={number}/attempt={attempt}"
 
 
-def new_attempt() -> str:
-    return uuid.uuid4().hex
+def new_attempt(stream: str | None = None) -> str:
+    return f"{stream}-{uuid.uuid4().hex}" if stream else uuid.uuid4().hex
+
+
+def one_per_stream(attempts: list[str]) -> list[str]:
+    """The first attempt of each stream; those without a stream's name are of one writer."""
+    first = {a.rpartition("-")[0]: a for a in sorted(attempts, reverse=True)}
+    return sorted(first.values())
 
 
 def write_part(df: DataFrame, table: str, kind: str, number: int, attempt: str | None = None) -> str:
@@ -71,12 +79,15 @@ def write_part(df: DataFrame, table: str, kind: str, number: int, attempt: str |
 def read_parts(
     spark: SparkSession, table: str, kind: str, schema: T.StructType, chosen: dict[int, str] | None = None
 ) -> DataFrame:
-    """The union of one committed attempt per part (or the attempts in ``chosen``)."""
+    """The union of one committed attempt per part and stream (or the attempts in ``chosen``)."""
     if chosen is None:
-        chosen = {n: a[0] for n, a in committed_attempts(spark, table, kind).items()}
-    if not chosen:
+        found = committed_attempts(spark, table, kind)
+        parts = [(n, a) for n, attempts in found.items() for a in one_per_stream(attempts)]
+    else:
+        parts = sorted(chosen.items())
+    if not parts:
         return spark.createDataFrame([], schema)
-    paths = [attempt_path(table, kind, n, a) for n, a in sorted(chosen.items())]
+    paths = [attempt_path(table, kind, n, a) for n, a in parts]
     read = spark.read.schema(schema).option("basePath", table.rstrip("/")).parquet(*paths)
     return read.select(*schema.fieldNames())
 
@@ -96,6 +107,12 @@ def latest_version(spark: SparkSession, table: str, below: int | None = None) ->
     return versions[-1] if versions else None
 
 
+def next_version(spark: SparkSession, table: str) -> int:
+    """A version above every committed one."""
+    last = latest_version(spark, table)
+    return 0 if last is None else last + 1
+
+
 def read_version(spark: SparkSession, table: str, version: int | None, schema: T.StructType) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], schema)

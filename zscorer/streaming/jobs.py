@@ -12,13 +12,15 @@ restarted on the same checkpoint neither loses nor repeats input:
   and quarantined lines, one ``batch=N`` part per micro-batch.
 * ``latest_stream``  merges arriving good rows into a keyed snapshot table.
 
-``foreachBatch`` writes are keyed by the micro-batch id: a batch replayed
+Appends are keyed by the stream's id and the micro-batch id: a batch replayed
 after a failure writes the same rows as a second attempt of the same part,
-and readers take one attempt per part, so nothing is added twice.
+and readers take one attempt per stream and part, so nothing is added twice.
+Snapshot tables get a new version with each batch.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,11 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps for a stream in its checkpoint folder, without dashes."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"].replace("-", "")
+
+
 def score_stream(
     apply_stream: DataFrame,
     stats: Mapping[str, FeatureStats],
@@ -87,15 +94,16 @@ def fit_stream(
     A global streaming aggregate holds one row of running moments in the state
     store; moments merge exactly, so the result does not depend on how rows
     split into batches. After each batch the statistics table (``feature,
-    position, n, mean, stddev``) is written as snapshot ``version=<batch id>``
-    of ``stats_table``; readers take the newest committed one.
+    position, n, mean, stddev``) is written as the next version of
+    ``stats_table``; readers take the newest committed one.
     """
     check_features(fit_rows, cols, "fit stream")
     running = fit_rows.agg(stats_cells(fit_rows, cols).alias("stats"))
 
     def replace_table(batch: DataFrame, batch_id: int) -> None:
         table = batch.select(F.inline("stats")).select(*STATS_COLUMNS)
-        committed.write_part(table.coalesce(1), stats_table, "version", batch_id)
+        version = committed.next_version(batch.sparkSession, stats_table)
+        committed.write_part(table.coalesce(1), stats_table, "version", version)
 
     writer = (
         running.writeStream.outputMode("complete")
@@ -124,12 +132,14 @@ def ingest_stream(
 
     Each micro-batch must hold whole files (one source file per delivered
     file gives that). Batch N is written, from one parse, as part
-    ``batch=N`` of ``loads``; ``read_loaded`` and ``read_quarantined`` of
+    ``batch=N`` of ``loads``, under the stream's own id, so that several
+    streams, or one restarted on a new checkpoint, can fill one table; ``read_loaded`` and ``read_quarantined`` of
     ``plans.incremental`` read its two halves.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_batch(classify_lines(batch), loads=loads, batch=batch_id)
+        attempt = committed.new_attempt(stream_id(batch.sparkSession, checkpoint))
+        load_batch(classify_lines(batch), loads=loads, batch=batch_id, attempt=attempt)
 
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return _start(writer, available_now)
@@ -146,13 +156,14 @@ def latest_stream(
 
     A row replaces the stored one only if its ``(received_at, file, line_no)``
     is greater, so files processed out of arrival order never override a
-    newer version. Batch N writes snapshot ``version=N`` from the newest
-    snapshot before it.
+    newer version. Each batch writes the next version from the newest one; a
+    replayed batch merges the same rows again, which changes nothing. Only one
+    stream may write to ``target`` at a time.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = good_rows(classify_lines(batch))
-        merge_latest(batch.sparkSession, parsed, target=target, version=batch_id)
+        merge_latest(batch.sparkSession, parsed, target=target)
 
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(writer, available_now)
