@@ -67,7 +67,10 @@ def neighbourhoods(words: np.ndarray, first: np.ndarray, lines: np.ndarray) -> t
 
 
 def _open_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """(line, doc_id, line_no) of every line whose neighbourhood meets another's; ``line`` is a hash of its words."""
+    """(line, doc_id, line_no, most) of every line whose neighbourhood meets another's.
+
+    ``line`` is a hash of its words, ``most`` the greatest number of lines that share one of its hashes.
+    """
     buckets = bucket_count(docs)
 
     def describe(chunk):
@@ -94,10 +97,12 @@ def _open_lines(docs: DataFrame, min_words: int) -> DataFrame:
         table = np.frombuffer(rest, np.int64, 3 * count, 16).reshape(3, count)
         per_cell = np.frombuffer(rest, f"u{size}", -1, 16 + table.nbytes)
         line = np.repeat(np.tile(np.arange(count), buckets), per_cell)
-        met = np.bincount(line[totals[0] > 1], minlength=count) > 0
-        return [pa.record_batch([pa.array(c[met]) for c in table], ["line", "doc_id", "line_no"])]
+        most = np.zeros(count, np.int64)
+        np.maximum.at(most, line, totals[0].astype(np.int64))
+        met = most > 1
+        return [pa.record_batch([pa.array(c[met]) for c in (*table, most)], ["line", "doc_id", "line_no", "most"])]
 
-    return key_totals(docs, describe, finish, "line long, doc_id long, line_no long", buckets, key_bytes=5)
+    return key_totals(docs, describe, finish, "line long, doc_id long, line_no long, most long", buckets, key_bytes=5)
 
 
 def _variants(texts: DataFrame) -> DataFrame:
@@ -133,8 +138,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     rows = written(_open_lines(docs, min_words), "open-lines")
     at = F.struct("doc_id", "line_no")
-    earliest = written(rows.groupBy("line").agg(F.min(at).alias("first")), "earliest-lines")
-    wanted = earliest.groupBy("first.doc_id").agg(F.sort_array(F.collect_set("first.line_no")).alias("wanted"))
+    earliest = written(rows.groupBy("line").agg(
+        F.min(at).alias("first"), (F.max("most") > F.count(F.lit(1))).alias("open")
+    ), "earliest-lines")
+    # Where no hash is shared by more lines than there are copies, only copies share them.
+    wanted = earliest.where("open").groupBy("first.doc_id").agg(F.sort_array(F.collect_set("first.line_no")).alias("wanted"))
     texts = docs.dropDuplicates(["doc_id"]) if _repeats_ids(docs) else docs
     variants = written(_variants(texts.join(broadcast_if_small(wanted, 100), "doc_id")), "line-variants")
     shared = variants.groupBy("variant").agg(F.min(at).alias("low"), F.max(at).alias("high")).where("low < high")
