@@ -31,9 +31,12 @@ _PACKED = pa.schema(
 _PACKED_DDL = "bucket int, chunk long, keys binary, weights binary"
 
 
-def bucket_count(docs: DataFrame, column: str = "text") -> int:
-    """How many buckets keep each within its size; never fewer than the session's shuffle partitions."""
-    size = docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
+def bucket_count(docs: DataFrame, column: str = "text", columns: int = 1) -> int:
+    """How many buckets keep each within its size; never fewer than the session's shuffle partitions.
+
+    Keys with several columns of weights need that many times the memory.
+    """
+    size = (docs.agg(F.sum(F.octet_length(column))).first()[0] or 0) * columns
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUCKET_BYTES))
 
 

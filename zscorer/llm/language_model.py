@@ -45,7 +45,7 @@ def _frequency_range(count: np.ndarray) -> np.ndarray:
 
 def _counted(docs: DataFrame) -> DataFrame:
     """One row per chunk of documents: the corpus counts behind each token, and the gains of its deleted part."""
-    buckets = bucket_count(docs)
+    buckets = bucket_count(docs, columns=3)
 
     def describe(chunk):
         words, first = word_hashes(*text_buffer(chunk.column("text")))
