@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zscorer.llm.key_totals import bucket_count, bucket_order, key_totals
+from zscorer.llm.key_totals import bucket_count, bucket_order, from_planes, key_totals, planes
 from zscorer.llm.tables import written
 from zscorer.llm.words import mix, powers, text_buffer, text_chunks, word_hashes
 from zscorer.operators.joins import broadcast_if_small
@@ -84,19 +84,16 @@ def _open_lines(docs: DataFrame, min_words: int) -> DataFrame:
         twin[twin] = words[at[twin]] == words[at[twin] + 1]
         by_line = np.argsort(line[~twin], kind="stable")
         hashes, line = hashes[~twin][by_line], line[~twin][by_line]
-        order, starts = bucket_order(hashes, buckets)
-        cells = np.repeat(np.arange(buckets), np.diff(starts)) * len(lines) + line[order]
-        per_cell = np.bincount(cells, minlength=buckets * len(lines)).astype(np.uint16 if len(words) < 65536 else np.uint32)
+        # The line of each hash, in the order of the answers: within a bucket lines ascend in small steps.
+        steps = np.diff(line[bucket_order(hashes, buckets)[0]], prepend=0).astype(np.int32)
         ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)[owner[lines]]
         table = np.stack([whole.view(np.int64), ids.astype(np.int64), number[lines]])
-        head = np.array([len(lines), per_cell.itemsize], np.int64)
-        return hashes, None, head.tobytes() + table.tobytes() + per_cell.tobytes()
+        return hashes, None, np.int64(len(lines)).tobytes() + table.tobytes() + planes(steps)
 
     def finish(rest, totals):
-        count, size = np.frombuffer(rest, np.int64, 2).tolist()
-        table = np.frombuffer(rest, np.int64, 3 * count, 16).reshape(3, count)
-        per_cell = np.frombuffer(rest, f"u{size}", -1, 16 + table.nbytes)
-        line = np.repeat(np.tile(np.arange(count), buckets), per_cell)
+        count = int(np.frombuffer(rest, np.int64, 1)[0])
+        table = np.frombuffer(rest, np.int64, 3 * count, 8).reshape(3, count)
+        line = np.cumsum(from_planes(rest[8 + table.nbytes :], np.int32), dtype=np.int64)
         most = np.zeros(count, np.int64)
         np.maximum.at(most, line, totals[0].astype(np.int64))
         met = most > 1
@@ -146,7 +143,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.dropDuplicates(["doc_id"]) if _repeats_ids(docs) else docs
     variants = written(_variants(texts.join(broadcast_if_small(wanted, 100), "doc_id")), "line-variants")
     shared = variants.groupBy("variant").agg(F.min(at).alias("low"), F.max(at).alias("high")).where("low < high")
-    near = variants.join(shared.select("variant"), "variant")
+    near = written(variants.join(shared.select("variant"), "variant"), "shared-variants")
     by_place = near.groupBy("variant", "place").agg(F.min(at).alias("least"))
     # What a member may match: the same word left out, or one whole line and one with a word left out.
     whole = F.when(F.col("place") == 0, F.col("least"))
