@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zscorer.operators.stats import degenerate_features
-from zscorer.plans.csv_jobs import standardize_csv
+from zscorer.plans.csv_jobs import main, standardize_csv
 from zscorer.sources.csv_files import read_csv
 
 
@@ -47,6 +47,18 @@ def test_other_columns_stay_text_and_names_follow_the_rule(spark, scratch):
     assert scored.columns == ["id", "score_0"]
 
 
+def test_one_command_writes_scores_preview_and_chart_rows(spark, scratch):
+    write(f"{scratch}/fit/a.csv", "id,f_0\n1,1\n2,3\n")
+    write(f"{scratch}/apply/a.csv", "id,note,f_0\n10,' a ,2\n9,,2\n")
+    main(["--fit", f"{scratch}/fit", "--apply", f"{scratch}/apply", "--output", f"{scratch}/out",
+          "--prefix", "f_", "--infix", "stand_", "--report"])
+    top = read_csv(spark, f"{scratch}/out/preview")
+    assert top.columns == ["id", "note", "f_stand_0"]
+    assert [tuple(r) for r in top.collect()] == [(9, None, 0.0), (10, "' a ", 0.0)]
+    series = spark.read.parquet(f"{scratch}/out/series")
+    assert sorted(map(tuple, series.collect())) == [("f_stand_0", 9, 0.0), ("f_stand_0", 10, 0.0)]
+
+
 def test_files_with_columns_in_another_order_fail(spark, scratch):
     write(f"{scratch}/mixed/a.csv", "a,b\n1,2\n")
     write(f"{scratch}/mixed/b.csv", "b,a\n2,1\n")

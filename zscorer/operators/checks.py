@@ -17,6 +17,7 @@ from zscorer.functions.columns import check_present, column
 from zscorer.operators.joins import broadcast_if_small
 from zscorer.operators.standardize import score
 from zscorer.operators.stats import check_features, fit, is_numeric
+from zscorer.sources.workspace import job_dir
 
 SELF_CHECK_TOLERANCE = 1e-5
 
@@ -126,8 +127,9 @@ def repeated_rows_report(
     NaN: the rows of a key are all equal exactly when the smallest and the
     largest row (as structs) are equal.
 
-    Plan: rows per key are counted first (a hash aggregate of the key alone,
-    partial in each task); the repeated keys are then joined back to pick out
+    Plan: rows per key are counted once (a hash aggregate of the key alone,
+    partial in each task) and the repeated keys written under the session's
+    checkpoint folder; they are then joined back to pick out
     their rows — broadcast when measured small, so the table is not
     shuffled — and only those rows are compared. ``min``/``max`` combine
     partially in each task, so a key with very many copies never lands whole
@@ -141,6 +143,9 @@ def repeated_rows_report(
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
         )
+        path = job_dir(df.sparkSession, "repeated-keys")
+        counts.write.parquet(path)
+        counts = df.sparkSession.read.schema(counts.schema).parquet(path)
         repeated = df.join(broadcast_if_small(counts, 32, (), max_broadcast_bytes), key)
         rest = F.struct(*[column(c) for c in df.columns if c != key])
         grouped = repeated.groupBy(key).agg(

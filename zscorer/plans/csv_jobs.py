@@ -78,6 +78,7 @@ def standardize_csv(
     apply_schema: T.StructType | None = None,
     single_file: bool = False,
     rename: Callable[[str], str] | None = None,
+    mode: str = "overwrite",
 ) -> DataFrame:
     """Read fit and apply CSV folders, write the apply rows' float32 z-scores as a CSV folder.
 
@@ -88,7 +89,8 @@ def standardize_csv(
     write: an output path overlapping an input, a feature missing from the
     fit table, non-numeric, or with under two values or zero deviation fails
     the job naming it. The output folder is overwritten, so a rerun after a
-    stop leaves the same folder. Returns the written folder read back.
+    stop leaves the same folder; ``mode="errorifexists"`` refuses one that
+    exists. Returns the written folder read back.
     """
     check_output_path(spark, output_path, [fit_path, apply_path])
     rename = rename or suffix_rule(suffix)
@@ -106,7 +108,7 @@ def standardize_csv(
     check_features(apply_df, cols, "apply table")
     stats = fit(fit_df, cols)
     scored = score(apply_df, stats, rename)
-    write_csv(scored, output_path, single_file=single_file)
+    write_csv(scored, output_path, single_file=single_file, mode=mode)
     return read_csv(spark, output_path, result_schema(apply_df, cols, rename))
 
 
@@ -138,6 +140,33 @@ def standardize_report(
     return spark.read.parquet(f"{output_path}/series")
 
 
+def standardize_csv_report(
+    spark: SparkSession,
+    *,
+    output_path: str,
+    prefix: str,
+    x: str = "id",
+    x_type: T.DataType = T.LongType(),
+    preview_rows: int = 20,
+    **job,
+) -> DataFrame:
+    """From CSV folders to a full report in one call: scores, preview and chart rows.
+
+    Takes the arguments of ``standardize_csv`` and writes, into a folder that
+    must not hold them yet, what ``standardize_report`` does: ``scored/``,
+    ``preview/`` and ``series/``. Both smaller results are made from the written
+    scores, so the features are scored once. ``x`` is read as ``x_type``, so
+    that the preview is in its order. Returns the chart rows.
+    """
+    check_output_path(spark, output_path, [job["fit_path"], job["apply_path"]])
+    scored = standardize_csv(spark, output_path=f"{output_path}/scored", prefix=prefix, mode="errorifexists", **job)
+    scores = [f.name for f, source in zip(scored.schema, read_csv_text(spark, job["apply_path"]).columns) if source.startswith(prefix)]
+    scored = scored.withColumn(x, column(x).cast(x_type))
+    write_csv(series.preview(scored, x, preview_rows), f"{output_path}/preview", single_file=True, mode="errorifexists")
+    series.scatter_series(scored, x, scores).write.parquet(f"{output_path}/series")
+    return spark.read.parquet(f"{output_path}/series")
+
+
 def reload_chart(
     spark: SparkSession, folder: str, prefix: str, x: str = "id", x_type: T.DataType = T.LongType()
 ) -> DataFrame:
@@ -166,14 +195,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="CSV folder to write, replaced")
     parser.add_argument("--prefix", required=True, help="literal prefix of the feature names")
     parser.add_argument("--suffix", default="_stand", help="appended to each scored feature")
+    parser.add_argument("--infix", help="instead of the suffix: put after the prefix of each scored feature")
     parser.add_argument("--single-file", action="store_true", help="write one part file")
+    parser.add_argument("--report", action="store_true", help="write scored/, preview/ and series/ into a new output folder")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName("standardize-csv")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    standardize_csv(
+    run = standardize_csv_report if args.report else standardize_csv
+    run(
         spark,
         fit_path=args.fit,
         apply_path=args.apply,
@@ -181,6 +213,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         prefix=args.prefix,
         suffix=args.suffix,
         single_file=args.single_file,
+        rename=args.infix and (lambda name: args.prefix + args.infix + name.removeprefix(args.prefix)),
     )
 
 

@@ -88,10 +88,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
     By default the folder is replaced, as a job that reruns into the same
     output folder needs; pass ``mode="errorifexists"`` to refuse existing
-    data instead. NULL is written as an empty field. With ``single_file`` the
+    data instead. NULL is written as an empty field, and spaces around a text
+    are kept. With ``single_file`` the
     folder holds exactly one ``.csv`` part; the rows are gathered by a
     shuffle into one partition, so everything before the write still runs in
     parallel.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).option("header", True).csv(path)
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode(mode).options(header=True, **spaces).csv(path)
