@@ -20,11 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zscorer.llm.words import text_chunks
+from zscorer.llm.words import CHUNK_BYTES, text_chunks
 
 #: Text bytes whose keys one bucket receives; bounds a bucket task's memory.
 BUCKET_BYTES = 16 << 20
 
+_ZSTD = pa.Codec("zstd", compression_level=3)
 _PACKED = pa.schema(
     [("bucket", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("weights", pa.binary())]
 )
@@ -66,6 +67,15 @@ def from_planes(data: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(turned).reshape(-1).view(dtype)
 
 
+def squeezed(data: bytes) -> bytes:
+    """``data`` compressed more tightly than Spark compresses what it shuffles, after its length."""
+    return len(data).to_bytes(8, "little") + _ZSTD.compress(data, asbytes=True)
+
+
+def restored(data: bytes) -> bytes:
+    return _ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
 def key_totals(
     docs: DataFrame,
     describe: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray | None, bytes]],
@@ -75,6 +85,7 @@ def key_totals(
     columns: int = 1,
     column: str = "text",
     key_bytes: int = 8,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Totals over all of ``docs``, given back chunk by chunk.
 
@@ -85,24 +96,27 @@ def key_totals(
     order), and returns rows of ``schema``. Only the ``key_bytes``
     low bytes of a key travel beside its bucket: with fewer than 8, totals are
     upper bounds, exceeded for few keys (with 4, for one in thousands; with 5,
-    for a few in a million) at any size of the corpus. ``docs`` should be
+    for a few in a million; with 6, in a billion) at any size of the corpus.
+    Keys that ascend by these bytes travel as short steps. ``docs`` should be
     read from files, so that a repeated task sees the same chunks.
     """
 
+    unsent = 8 - key_bytes
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
-        for number, chunk in enumerate(text_chunks(batches, column)):
+        for number, chunk in enumerate(text_chunks(batches, column, chunk_bytes)):
             keys, weights, rest = describe(chunk)
             order, starts = bucket_order(keys, buckets)
             keys = keys[order]
             weights = weights if weights is None else weights[order]
             # The chunk's own notes travel through some bucket and come out with the answers.
-            yield packed((task + number) % buckets, ~(task + number), rest, None)
+            yield packed((task + number) % buckets, ~(task + number), squeezed(rest), None)
             for k in np.flatnonzero(np.diff(starts)).tolist():
                 part = slice(starts[k], starts[k + 1])
-                own = None if weights is None else planes(np.ascontiguousarray(weights[part].T).reshape(-1))
-                sent_keys = planes(keys[part])[: key_bytes * (part.stop - part.start)]
-                yield packed(k, task + number, sent_keys, own)
+                own = None if weights is None else squeezed(planes(np.ascontiguousarray(weights[part].T).reshape(-1)))
+                steps = np.diff(keys[part] << np.uint64(8 * unsent), prepend=np.uint64(0))
+                yield packed(k, task + number, squeezed(planes(steps)[unsent * len(steps) :]), own)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked: dict[int, list[tuple[int, np.ndarray, np.ndarray | None]]] = {}
@@ -111,9 +125,10 @@ def key_totals(
                 if row["chunk"] < 0:
                     yield packed(-1, ~row["chunk"], row["keys"], None)
                     continue
-                missing = bytes(len(row["keys"]) // key_bytes * (8 - key_bytes))
-                keys = from_planes(row["keys"] + missing, np.uint64)
-                weights = row["weights"] and from_planes(row["weights"], np.uint32).reshape(columns, -1)
+                sent = restored(row["keys"])
+                steps = from_planes(bytes(len(sent) // key_bytes * unsent) + sent, np.uint64)
+                keys = np.cumsum(steps, dtype=np.uint64)
+                weights = row["weights"] and from_planes(restored(row["weights"]), np.uint32).reshape(columns, -1)
                 asked.setdefault(row["bucket"], []).append((row["chunk"], keys, weights))
         for bucket, rows in asked.items():
             keys = np.concatenate([r[1] for r in rows])
@@ -132,20 +147,20 @@ def key_totals(
             at = 0
             for chunk, own, _ in rows:
                 part = np.ascontiguousarray(sums[:, at : at + len(own)]).reshape(-1)
-                yield packed(bucket, chunk, planes(part), None)
+                yield packed(bucket, chunk, squeezed(planes(part)), None)
                 at += len(own)
 
     def collect(table: pa.Table) -> pa.Table:
         rest, answers = b"", []
         for row in table.to_pylist():
             if row["bucket"] < 0:
-                rest = row["keys"]
+                rest = restored(row["keys"])
             else:
-                answers.append((row["bucket"], from_planes(row["keys"], np.uint64).reshape(columns, -1)))
+                answers.append((row["bucket"], from_planes(restored(row["keys"]), np.uint64).reshape(columns, -1)))
         answers.sort(key=lambda a: a[0])
         totals = np.concatenate([a[1] for a in answers], axis=1) if answers else np.zeros((columns, 0), np.uint64)
         return pa.Table.from_batches(finish(rest, totals))
 
-    sent = docs.mapInArrow(send, _PACKED_DDL)
-    answered = sent.repartitionById(buckets, F.col("bucket")).mapInArrow(total, _PACKED_DDL)
+    asks = docs.mapInArrow(send, _PACKED_DDL)
+    answered = asks.repartitionById(buckets, F.col("bucket")).mapInArrow(total, _PACKED_DDL)
     return answered.groupBy("chunk").applyInArrow(collect, schema)

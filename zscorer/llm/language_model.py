@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zscorer.llm.key_totals import bucket_count, bucket_order, from_planes, key_totals, planes
+from zscorer.llm.key_totals import bucket_count, bucket_order, from_planes, key_totals, planes, restored, squeezed
 from zscorer.llm.tables import written
 from zscorer.llm.words import mix, text_buffer, word_hashes
 
@@ -43,59 +43,58 @@ def _frequency_range(count: np.ndarray) -> np.ndarray:
     return np.frexp(count.astype(np.float64))[1]
 
 
+def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words, then word pairs; which of them each token is, and forms with the one before; where texts begin."""
+    words, first = word_hashes(*text_buffer(texts))
+    tokens = np.insert(words, first[1:], _END)
+    bounds = first + np.arange(len(first))
+    vocabulary, word = np.unique(tokens, return_inverse=True)
+    pairs, pair = np.unique(_pair_keys(_context(tokens, bounds[:-1], _END), tokens), return_inverse=True)
+    keys = np.append(vocabulary, pairs)
+    # Turned by two bytes, so that they ascend by the six that are sent.
+    return keys >> np.uint64(16) | keys << np.uint64(48), word, len(vocabulary) + pair, bounds
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """One row per chunk of documents: the corpus counts behind each token, and the gains of its deleted part."""
     buckets = bucket_count(docs, columns=3)
 
     def describe(chunk):
-        words, first = word_hashes(*text_buffer(chunk.column("text")))
-        tokens = np.insert(words, first[1:], _END)
-        bounds = first + np.arange(len(first))
-        vocabulary, which, often = np.unique(tokens, return_inverse=True, return_counts=True)
-        by_use = np.argsort(-often, kind="stable")
-        place = np.empty(len(by_use), np.uint32)
-        place[by_use] = np.arange(len(by_use), dtype=np.uint32)
+        keys, word, pair, bounds = _keys(chunk.column("text"))
         learn = chunk.column("learn").to_numpy(zero_copy_only=False)
         deleted = learn & chunk.column("deleted").to_numpy(zero_copy_only=False)
-        pairs, pair = np.unique(_pair_keys(_context(tokens, bounds[:-1], _END), tokens), return_inverse=True)
-        lengths = np.diff(bounds)
-        weights = np.zeros((len(vocabulary) + len(pairs), 3), np.uint32)
+        weights = np.zeros((len(keys), 3), np.uint32)
         for column, part in enumerate((learn, deleted)):
-            own = np.repeat(part, lengths)
-            weights[: len(vocabulary), column] = np.bincount(which[own], minlength=len(vocabulary))
-            weights[len(vocabulary) :, column] = np.bincount(pair[own], minlength=len(pairs))
-        weights[: len(vocabulary), 2] = weights[: len(vocabulary), 0] > 0
-        head = np.array([len(lengths), len(vocabulary)], np.int64)
-        ids = chunk.column("doc_id").cast(pa.int64())
-        known_id = ids.is_valid().to_numpy(zero_copy_only=False).astype(np.int64)
-        table = np.stack([ids.fill_null(0).to_numpy(), known_id, learn, deleted, lengths]).astype(np.int64)
-        rest = head.tobytes() + table.tobytes() + vocabulary[by_use].tobytes() + planes(place[which])
-        return np.append(vocabulary, pairs), weights, rest
+            own = np.repeat(part, np.diff(bounds))
+            weights[:, column] = np.bincount(np.append(word[own], pair[own]), minlength=len(keys))
+        words = int(pair.min())
+        weights[:words, 2] = weights[:words, 0] > 0
+        # The texts are smaller than the numbers of their words.
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, chunk.schema) as out:
+            out.write_batch(chunk)
+        return keys, weights, sink.getvalue().to_pybytes()
 
     def finish(rest, totals):
-        docs_here, size = np.frombuffer(rest, np.int64, 2).tolist()
-        table = np.frombuffer(rest, np.int64, 5 * docs_here, 16).reshape(5, docs_here)
-        at = 16 + table.nbytes
-        vocabulary = np.frombuffer(rest, np.uint64, size, at)
-        place = from_planes(rest[at + vocabulary.nbytes :], np.uint32)
-        tokens, lengths, deleted = vocabulary[place], table[4], table[3].astype(bool)
-        begins = np.cumsum(lengths) - lengths
-        pairs, pair = np.unique(_pair_keys(_context(tokens, begins, _END), tokens), return_inverse=True)
-        words = np.sort(vocabulary)
-        order = bucket_order(np.append(words, pairs), buckets)[0]
+        chunk = pa.ipc.open_stream(rest).read_next_batch()
+        keys, word, pair, bounds = _keys(chunk.column("text"))
+        order = bucket_order(keys, buckets)[0]
         if len(order) != totals.shape[1]:
             raise RuntimeError("a chunk of documents changed between two reads; read them from files")
         counts = np.empty_like(totals)
         counts[:, order] = totals
-        trained = counts[2, : len(words)]
-        word = np.searchsorted(words, vocabulary)[place]
-        of_word, of_pair = counts[0, word], counts[0, len(words) + pair]
+        begins, lengths = bounds[:-1], np.diff(bounds)
+        learn = chunk.column("learn").to_numpy(zero_copy_only=False)
+        deleted = learn & chunk.column("deleted").to_numpy(zero_copy_only=False)
+        ids = chunk.column("doc_id")
+        known_id = ids.is_valid().to_numpy(zero_copy_only=False)
+        table = np.stack([ids.fill_null(0).to_numpy(), known_id, learn, lengths]).astype(np.int64)
+        of_word, of_pair = counts[0, word], counts[0, pair]
         # Without the deleted part's own counts, for the tokens of that part.
         own = np.repeat(deleted, lengths)
         rest_word = (counts[0] - counts[1])[word]
-        end_at = np.flatnonzero(tokens == _END)[:1]
-        rest_context = _context(rest_word, begins, int(rest_word[end_at][0]))[own]
-        rest_pair = (counts[0] - counts[1])[len(words) + pair][own]
+        rest_context = _context(rest_word, begins, int(rest_word[bounds[1] - 1]))[own]
+        rest_pair = (counts[0] - counts[1])[pair][own]
         rest_word = rest_word[own]
         gain = np.full(len(rest_word), _UNSEEN, np.int64)
         seen = rest_pair > 0
@@ -104,16 +103,16 @@ def _counted(docs: DataFrame) -> DataFrame:
         kinds, tally = np.unique(np.stack([_frequency_range(rest_context), gain]), axis=1, return_counts=True)
         gains = [{"seen": int(a), "gain": int(b), "tokens": int(n)} for a, b, n in zip(*kinds, tally)]
         # Each word counts one in all: every chunk that learned it adds its share.
-        learned_here = np.unique(word[np.repeat(table[2] > 0, lengths)])
-        shares = float((1 / trained[learned_here]).sum())
+        learned_here = np.unique(word[np.repeat(learn, lengths)])
+        shares = float((1 / counts[2, learned_here]).sum())
         yield pa.record_batch(
             [
                 pa.array([table.tobytes()], pa.binary()),
-                pa.array([planes(of_word)], pa.binary()),
-                pa.array([planes(of_pair)], pa.binary()),
+                pa.array([squeezed(planes(of_word))], pa.binary()),
+                pa.array([squeezed(planes(of_pair))], pa.binary()),
                 pa.array([shares], pa.float64()),
-                pa.array([int(lengths[table[2] > 0].sum())], pa.int64()),
-                pa.array([int(lengths[(table[2] > 0) & ~deleted].sum())], pa.int64()),
+                pa.array([int(lengths[learn].sum())], pa.int64()),
+                pa.array([int(lengths[learn & ~deleted].sum())], pa.int64()),
                 pa.array([gains], pa.list_(pa.struct([("seen", pa.int32()), ("gain", pa.int32()), ("tokens", pa.int64())]))),
             ],
             ["docs", "of_word", "of_pair", "words", "tokens", "kept_tokens", "gains"],
@@ -123,7 +122,7 @@ def _counted(docs: DataFrame) -> DataFrame:
         "docs binary, of_word binary, of_pair binary, words double, tokens long, kept_tokens long, "
         "gains array<struct<seen: int, gain: int, tokens: long>>"
     )
-    return key_totals(docs, describe, finish, schema, buckets, columns=3)
+    return key_totals(docs, describe, finish, schema, buckets, columns=3, key_bytes=6, chunk_bytes=8 << 20)
 
 
 def learn_weights(seen: np.ndarray, gain: np.ndarray, tokens: np.ndarray, turns: int = 100) -> np.ndarray:
@@ -175,9 +174,9 @@ def language_model_scores(docs: DataFrame, learn: Column, deleted_share: int = D
     def score(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                doc_id, known_id, learn, _, lengths = np.frombuffer(row["docs"], np.int64).reshape(5, -1)
-                of_word = from_planes(row["of_word"], np.uint64).astype(np.float64)
-                of_pair = from_planes(row["of_pair"], np.uint64)
+                doc_id, known_id, learn, lengths = np.frombuffer(row["docs"], np.int64).reshape(4, -1)
+                of_word = from_planes(restored(row["of_word"]), np.uint64).astype(np.float64)
+                of_pair = from_planes(restored(row["of_pair"]), np.uint64)
                 ends = np.cumsum(lengths)
                 begins = ends - lengths
                 before = _context(of_word, begins, of_word[ends[0] - 1])

@@ -10,5 +10,5 @@ from zscorer.sources.workspace import job_dir
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once, written to a new folder under the shared checkpoint folder and read back."""
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

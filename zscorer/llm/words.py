@@ -66,15 +66,17 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows into pieces of about ``CHUNK_BYTES`` of text (one row at least)."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows into pieces of about ``size`` bytes of text (one row at least)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes.astype(np.int64))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = int(np.searchsorted(ends, before + CHUNK_BYTES, side="right"))
+            stop = int(np.searchsorted(ends, before + size, side="right"))
             stop = min(max(stop, start + 1), start + CHUNK_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
