@@ -13,15 +13,15 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``. Each turn hangs every node's
     larger neighbours, then its smaller ones, on the smallest node around it,
-    until nothing changes; the number of turns grows with the logarithm of the
-    longest chain. A node is only ever reduced to its minimum, so a node with
+    until each node has links to larger nodes only or a single link to a smaller
+    one; the number of turns grows with the logarithm of the longest chain. A node is only ever reduced to its minimum, so a node with
     very many links costs no task more than others.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     while True:
         ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("low")), F.struct(F.col("b").alias("node"), F.lit(0).alias("low")))).alias("end"))
-        chained = ends.groupBy("end.node").agg(F.min("end.low").alias("x"), F.max("end.low").alias("y")).where("x < y")
-        if chained.isEmpty():
+        around = ends.groupBy("end.node").agg(F.min("end.low").alias("x"), F.max("end.low").alias("y"), F.sum("end.low").alias("smaller"))
+        if around.where("x < y or smaller > 1").isEmpty():
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")).union(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             )
