@@ -13,10 +13,13 @@ sequences per lane stay partly filled.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -43,15 +46,18 @@ class StretchEncoder:
 
     A stretch begins at white space that follows a character other than white
     space. ``WORD_PATTERN`` always cuts there and looks at nothing before a
-    cut, so the ids of a text are those of its stretches in turn.
+    cut, so the ids of a text are those of its stretches in turn. ``added``
+    tokens, such as an end-of-text marker, have ids of their own wherever a
+    text spells them out; they hold no white space.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         pairs = (line.split() for line in ranks.splitlines() if line)
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.encode = tiktoken.Encoding(
-            "byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary, special_tokens={}
-        ).encode_ordinary
+        encoding = tiktoken.Encoding(
+            "byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=vocabulary, special_tokens=added
+        )
+        self.encode = partial(encoding.encode, allowed_special="all")
         self.forget()
 
     def forget(self) -> None:
@@ -101,13 +107,24 @@ class StretchEncoder:
         return ids, total[np.searchsorted(starts, bounds)]
 
 
+def added_tokens(tokenizer_path: str) -> dict[str, int]:
+    """The tokens that a vocabulary has beside its ranks, from the JSON file of the same name."""
+    with open(os.path.splitext(tokenizer_path)[0] + ".json", encoding="utf-8") as file:
+        tokens = json.load(file)["added_tokens"]
+    for token in tokens:
+        if re.search(r"\s", token["content"]) or any(token[k] for k in ("single_word", "lstrip", "rstrip", "normalized")):
+            raise ValueError(f"added token {token['content']!r} is not matched as plain text without white space")
+    return {token["content"]: token["id"] for token in tokens}
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int, end_id: int) -> DataFrame:
     """Every document's ids cut at multiples of ``sequence_tokens``: (doc_id, start, length, ids_crc32, doc_tokens)."""
     with open(tokenizer_path, "rb") as file:
         ranks = file.read()
+    added = added_tokens(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = StretchEncoder(ranks)
+        encoder = StretchEncoder(ranks, added)
         end = np.array([end_id], "<u4")
         for chunk in text_chunks(batches):
             rows = []
@@ -172,10 +189,10 @@ def pack(
     sequence's pieces follow each other without gaps from offset 0.
 
     ``tokenizer_path`` is a byte-level BPE vocabulary as ranks, by default
-    ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names; its ids
-    are those of ``byte_bpe_50k.json``. A null or empty text is one piece, the
-    end id. Repeated rows are packed
-    each; no other column is used.
+    ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR`` names. The JSON
+    file of the same name beside it lists the added tokens, and the ids are
+    those of that file. A null or empty text is one piece, the end id.
+    Repeated rows are packed each; no other column is used.
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = written(token_pieces(docs, tokenizer_path, sequence_tokens, end_id), "token-pieces")
