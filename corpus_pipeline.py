@@ -28,7 +28,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that an earlier one has; those of which nothing is left are dropped."""
-    kept = drop_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    kept = drop_repeated_lines(docs).where(r"n_removed = 0 or text rlike r'\S'")
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

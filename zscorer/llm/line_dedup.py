@@ -6,6 +6,9 @@ if both lost one. So every line stands for its deletion neighbourhood: a hash
 of itself and of each variant without one word. Lines that share no hash with
 any other are set aside first, by corpus-wide counts of the hashes; the
 neighbourhoods of the rest are joined, and the place decides the match.
+
+Short lines repeat by chance, so they are compared together with a neighbour:
+a copied passage goes with its short lines, a lone "Yes." stays.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from zscorer.llm.tables import written
 from zscorer.llm.words import mix, powers, text_buffer, text_chunks, word_hashes
 from zscorer.operators.joins import broadcast_if_small
 
-#: Shorter lines ("Yes.", "Chapter 2") repeat by chance and are left alone.
+#: Shorter lines ("Yes.", "Chapter 2") repeat by chance and only go where a neighbouring line repeats with them.
 MIN_WORDS = 5
 _NEWLINE = 10
 _BASE = 0xE7037ED1A0B428DB
@@ -66,10 +69,35 @@ def neighbourhoods(words: np.ndarray, first: np.ndarray, lines: np.ndarray) -> t
     )
 
 
+def short_lines(words: np.ndarray, first: np.ndarray, owner: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines of fewer than ``min_words`` words, each with the line before it and with the line after it.
+
+    Returns hashes of both lines' words and of which of them is meant, and the
+    index of the line meant. Blank lines don't count as neighbours. A text's
+    only line stands alone.
+    """
+    up, down = powers(_BASE, len(words) + 1), powers(pow(_BASE, -1, 2**64), len(words) + 1)
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)], dtype=np.uint64))
+    length = np.diff(first)
+    filled = np.flatnonzero(length)
+    follows = owner[filled[1:]] == owner[filled[:-1]]
+    alone = filled[~np.append(False, follows) & ~np.append(follows, False)] if len(filled) else filled
+    upper, lower = filled[:-1][follows], filled[1:][follows]
+    hashes, lines = [], []
+    for role, (a, b, meant) in enumerate(((upper, lower, upper), (upper, lower, lower), (alone, alone, alone))):
+        short = length[meant] < min_words
+        a, b = a[short], b[short]
+        both = mix((sums[first[b + 1]] - sums[first[a]]) * down[first[a]])
+        hashes.append(mix(both + (3 * length[a] + role).astype(np.uint64)))
+        lines.append(meant[short])
+    return np.concatenate(hashes), np.concatenate(lines)
+
+
 def _open_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """(line, doc_id, line_no, most) of every line whose neighbourhood meets another's.
 
     ``line`` is a hash of its words, ``most`` the greatest number of lines that share one of its hashes.
+    Short lines that repeat with a neighbour are there by the hash of both; their ``most`` is 0.
     """
     buckets = bucket_count(docs)
 
@@ -84,19 +112,24 @@ def _open_lines(docs: DataFrame, min_words: int) -> DataFrame:
         twin[twin] = words[at[twin]] == words[at[twin] + 1]
         by_line = np.argsort(line[~twin], kind="stable")
         hashes, line = hashes[~twin][by_line], line[~twin][by_line]
+        with_neighbour, short = short_lines(words, first, owner, min_words)
+        hashes, line = np.append(hashes, with_neighbour), np.append(line, len(lines) + np.arange(len(short)))
+        whole, lines = np.append(whole, with_neighbour), np.append(lines, short)
         # The line of each hash, in the order of the answers: within a bucket lines ascend in small steps.
         steps = np.diff(line[bucket_order(hashes, buckets)[0]], prepend=0).astype(np.int32)
         ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)[owner[lines]]
         table = np.stack([whole.view(np.int64), ids.astype(np.int64), number[lines]])
-        return hashes, None, np.int64(len(lines)).tobytes() + table.tobytes() + planes(steps)
+        sizes = np.array([len(lines), len(lines) - len(short)])
+        return hashes, None, sizes.tobytes() + table.tobytes() + planes(steps)
 
     def finish(rest, totals):
-        count = int(np.frombuffer(rest, np.int64, 1)[0])
-        table = np.frombuffer(rest, np.int64, 3 * count, 8).reshape(3, count)
-        line = np.cumsum(from_planes(rest[8 + table.nbytes :], np.int32), dtype=np.int64)
+        count, long = np.frombuffer(rest, np.int64, 2).tolist()
+        table = np.frombuffer(rest, np.int64, 3 * count, 16).reshape(3, count)
+        line = np.cumsum(from_planes(rest[16 + table.nbytes :], np.int32), dtype=np.int64)
         most = np.zeros(count, np.int64)
         np.maximum.at(most, line, totals[0].astype(np.int64))
         met = most > 1
+        most[long:] = 0
         return [pa.record_batch([pa.array(c[met]) for c in (*table, most)], ["line", "doc_id", "line_no", "most"])]
 
     return key_totals(docs, describe, finish, "line long, doc_id long, line_no long, most long", buckets, key_bytes=5)
@@ -127,8 +160,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines to remove: (doc_id, line_no, exact). ``line_no`` counts from 0.
 
     A line goes if an earlier one (smaller doc_id, then line number) has the
-    same words or is one word edit away. Rows that share a doc_id count as one
-    document.
+    same words or is one word edit away. A line of fewer than ``min_words``
+    words goes if an earlier one has the same words and so has the line before
+    it, or the line after it; blank lines don't count. A short line that is all
+    of its text goes if it is all of an earlier text. Rows that share a doc_id
+    count as one document.
     """
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
@@ -165,10 +201,9 @@ def _repeats_ids(docs: DataFrame) -> bool:
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, with n_removed, the number of lines taken out.
 
-    See ``repeated_lines`` for what repeats. Only lines of ``min_words`` words
-    or more are removed; the others, and all columns but ``text``, stay as they
-    are. A text that loses all its lines is empty; null and empty texts and
-    rows without a doc_id are returned unchanged.
+    See ``repeated_lines`` for what repeats. Blank lines, and all columns but
+    ``text``, stay as they are. A text that loses all its lines is empty; null
+    and empty texts and rows without a doc_id are returned unchanged.
     """
     gone = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("gone"))
     marked = docs.withColumnRenamed("doc_id", "own id").join(
