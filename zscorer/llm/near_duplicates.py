@@ -1,10 +1,9 @@
 """Exact join of texts on the Jaccard similarity of their word shingles.
 
-The join is the product of the sparse document-by-shingle matrix with its own
-transpose, of which only the entries that can reach the threshold are ever
-computed:
+Only pairs of texts that can reach the threshold are compared, each by its
+two whole shingle sets:
 
-1. Texts with equal shingle sets are one row of the matrix.
+1. Texts with equal shingle sets are one row.
 2. A row stays only if enough of its shingles occur in other rows: a partner
    shares at least ``threshold`` of them. Most texts end here.
 3. Of the rest, each row keeps its rarest shingles, just so many that two
