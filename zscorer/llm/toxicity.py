@@ -2,7 +2,7 @@
 
 Abusive terms are found by how much more often labelled toxic texts use them:
 whole words, and word beginnings, which also catch forms never labelled. They
-are dealt to many small lexicons, each a voter; the share of symbols and of
+are dealt to a few lexicons, each a voter; the share of symbols and of
 capitals are two more, and the human label, which may be wrong, is another.
 A generative model of the votes estimates how right each voter is and how much
 voters repeat each other, and so gives every labelled text a probability. On
