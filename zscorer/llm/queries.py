@@ -6,6 +6,8 @@ out for judging a model are chosen by a checksum of their id.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from zscorer.llm import (
     language_id,
     language_model,
     line_dedup,
+    merkle,
     near_duplicates,
     packing,
     quality,
@@ -123,3 +126,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (id_remainder(5) == 0).alias("held_out"), F.col("quality").alias("score"),
         (F.col("quality") >= 0.5).cast("int").alias("predicted"), "text_quality", "site_quality",
     )
+
+
+def row_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's hash and proof under the corpus's root, and whether the copy at hand still fits.
+
+    One copy in five, chosen by a checksum of the id, has its text in lower
+    case: the manifest must find just those that this changed.
+    """
+    docs = table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(id_remainder(5) == 0, merkle.record_hash(*[F.col(c) for c in columns[:-1]], lower))
+    proofs = merkle.row_proofs(docs, merkle.record_hash(*[F.col(c) for c in columns]), "source", "doc_id", altered=altered)
+    siblings = F.flatten(F.transform("siblings", lambda s: F.array(s["before"], s["after"])))
+    folded = merkle.root_from(F.coalesce("altered", "leaf"), F.col("siblings"))
+    out = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
