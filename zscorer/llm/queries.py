@@ -21,6 +21,7 @@ from zscorer.llm import (
     packing,
     quality,
     secrets,
+    spelling,
     toxicity,
     vector_search,
 )
@@ -143,3 +144,19 @@ def row_manifest(spark: SparkSession, folder: str) -> DataFrame:
     folded = merkle.root_from(F.coalesce("altered", "leaf"), F.col("siblings"))
     out = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), folded.alias("folded_root"))
     return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of the corpus with the frequent form that each is a variant of.
+
+    One occurrence in 31, chosen by a checksum, loses a letter, so that there
+    are variants whose right form is known. Words have 7 letters and occur twice at least.
+    """
+    least = 7
+    runs = table(spark, folder, "documents").select("doc_id", F.explode(spelling.letter_runs("text", least)).alias("run"))
+    place = F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "run").cast("binary"))
+    at = (place % F.length("run")).cast("int")
+    short = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
+    word = F.when(place % 31 == 0, short).otherwise(F.col("run"))
+    counts = runs.groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    return spelling.spelling_variants(counts.where((F.col("n") >= 2) & (F.length("word") >= least)))
