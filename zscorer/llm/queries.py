@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from zscorer.llm import (
     decontamination,
+    graph_search,
     language_id,
     language_model,
     line_dedup,
@@ -160,3 +161,8 @@ def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
     word = F.when(place % 31 == 0, short).otherwise(F.col("run"))
     counts = runs.groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n"))
     return spelling.spelling_variants(counts.where((F.col("n") >= 2) & (F.length("word") >= least)))
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 vectors of highest inner product for one vector in 20, found by way of an index."""
+    return graph_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
