@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zscorer.llm.components import components
-from zscorer.llm.key_totals import bucket_count, bucket_order, key_totals
+from zscorer.llm.key_totals import bucket_count, bucket_order, from_planes, key_totals, planes
 from zscorer.llm.tables import written
 from zscorer.llm.words import mix, shingle_sets, text_buffer, text_chunks, word_hashes
 from zscorer.operators.joins import broadcast_if_small
@@ -53,9 +53,10 @@ def _describe_sets(docs: DataFrame, size: int) -> DataFrame:
         sets = _sets(chunk, size)
         keys = np.concatenate([*sets, np.zeros(0, np.uint64)])
         owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        order, starts = bucket_order(keys, buckets)
-        cells = np.repeat(np.arange(buckets), np.diff(starts)) * len(sets) + owners[order]
-        per_cell = np.bincount(cells, minlength=buckets * len(sets)).astype(np.uint32)
+        # Whose each key is, in the order of the answers, as runs: a row's keys for one bucket lie together.
+        owners = owners[bucket_order(keys, buckets)[0]]
+        new = np.flatnonzero(np.diff(owners, prepend=-1))
+        runs = np.stack([owners[new], np.diff(np.append(new, len(owners)))]).astype(np.uint32)
         rows = pa.table(
             {
                 "doc_id": chunk.column("doc_id").cast(pa.int64()),
@@ -66,13 +67,12 @@ def _describe_sets(docs: DataFrame, size: int) -> DataFrame:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema) as out:
             out.write_table(rows)
-        return keys, None, per_cell.tobytes() + sink.getvalue().to_pybytes() + per_cell.nbytes.to_bytes(8, "little")
+        return keys, None, planes(runs.reshape(-1)) + sink.getvalue().to_pybytes() + runs.nbytes.to_bytes(8, "little")
 
     def finish(rest, totals):
-        size_of_cells = int.from_bytes(rest[-8:], "little")
-        rows = pa.ipc.open_stream(rest[size_of_cells:-8]).read_all()
-        per_cell = np.frombuffer(rest[:size_of_cells], np.uint32)
-        owners = np.repeat(np.tile(np.arange(rows.num_rows), buckets), per_cell)
+        size_of_runs = int.from_bytes(rest[-8:], "little")
+        rows = pa.ipc.open_stream(rest[size_of_runs:-8]).read_all()
+        owners = np.repeat(*from_planes(rest[:size_of_runs], np.uint32).reshape(2, -1))
         shared = np.bincount(owners[totals[0] > 1], minlength=rows.num_rows)
         return rows.append_column("n_shared", pa.array(shared, pa.int64())).to_batches()
 
