@@ -99,7 +99,8 @@ def detect_language(docs: DataFrame, learn: Column) -> DataFrame:
     Null texts and texts without a letter get the language ``und``, as do all
     texts if there is nothing to learn from. Repeated rows are judged each.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # Outside ASCII only Spark's patterns tell letters from digits and signs.
+    text = F.when(F.col("text").cast("string").rlike(r"\p{L}"), F.col("text").cast("string")).otherwise("")
     known = docs.where(learn & F.col("lang").isNotNull()).select("doc_id", text.alias("text"), "lang")
     deal = F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
 

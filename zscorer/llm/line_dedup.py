@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zscorer.llm.key_totals import bucket_count, bucket_order, from_planes, key_totals, planes
-from zscorer.llm.tables import written
-from zscorer.llm.words import mix, powers, text_buffer, text_chunks, word_hashes
+from zscorer.llm.tables import broadcast_measured, free_name, written
+from zscorer.llm.words import mix, powers, shingle_sets, text_buffer, text_chunks, word_hashes
 from zscorer.operators.joins import broadcast_if_small
 
 #: Shorter lines ("Yes.", "Chapter 2") repeat by chance and only go where a neighbouring line repeats with them.
@@ -117,8 +117,8 @@ def _open_lines(docs: DataFrame, min_words: int) -> DataFrame:
         whole, lines = np.append(whole, with_neighbour), np.append(lines, short)
         # The line of each hash, in the order of the answers: within a bucket lines ascend in small steps.
         steps = np.diff(line[bucket_order(hashes, buckets)[0]], prepend=0).astype(np.int32)
-        ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)[owner[lines]]
-        table = np.stack([whole.view(np.int64), ids.astype(np.int64), number[lines]])
+        ids, version = (chunk.column(c).to_numpy()[owner[lines]] for c in ("doc_id", "version"))
+        table = np.stack([whole.view(np.int64), ids, number[lines] + version])
         sizes = np.array([len(lines), len(lines) - len(short)])
         return hashes, None, sizes.tobytes() + table.tobytes() + planes(steps)
 
@@ -145,39 +145,54 @@ def _variants(texts: DataFrame) -> DataFrame:
                 wanted = chunk.column("wanted")
                 starts = np.searchsorted(owner, np.arange(chunk.num_rows))
                 rows = np.repeat(np.arange(chunk.num_rows), wanted.value_lengths().to_numpy(zero_copy_only=False))
-                lines = np.sort(starts[rows] + wanted.flatten().to_numpy())
+                version = chunk.column("version").to_numpy()
+                lines = np.sort(starts[rows] + wanted.flatten().to_numpy() - version[rows])
                 hashes, line, place = neighbourhoods(words, first, lines)
                 ids = chunk.column("doc_id").to_numpy()[owner[lines]]
-                columns = (hashes.view(np.int64), place, ids[line], number[lines][line])
+                columns = (hashes.view(np.int64), place, ids[line], (number[lines] + version[owner[lines]])[line])
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["variant", "place", "doc_id", "line_no"])
 
-    return texts.select("doc_id", "text", "wanted").mapInArrow(
+    return texts.select("doc_id", "version", "text", "wanted").mapInArrow(
         expand, "variant long, place long, doc_id long, line_no long"
     )
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The lines to remove: (doc_id, line_no, exact). ``line_no`` counts from 0.
+def _versions(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, text) for rows with an id; ``version`` tells apart texts that share an id, and is 0 if none do.
 
-    A line goes if an earlier one (smaller doc_id, then line number) has the
-    same words or is one word edit away. A line of fewer than ``min_words``
-    words goes if an earlier one has the same words and so has the line before
-    it, or the line after it; blank lines don't count. A short line that is all
-    of its text goes if it is all of an earlier text. Rows that share a doc_id
-    count as one document.
+    It is added to line numbers, which are far smaller.
     """
     docs = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
+    repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    version = F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 30)), 32) if repeated else F.lit(0).cast("long")
+    return docs.select("doc_id", version.alias("version"), "text")
+
+
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The lines to remove: (doc_id, version, line_no, exact, earlier). ``line_no`` counts from 0.
+
+    A line goes if an earlier one (smaller doc_id, then line number) has the
+    same words or is one word edit away; ``earlier`` is the doc_id of that one.
+    A line of fewer than ``min_words`` words goes if an earlier one has the same
+    words and so has the line before it, or the line after it; blank lines don't
+    count. A short line that is all of its text goes if it is all of an earlier
+    text. Rows that repeat a doc_id and its text count as one document; where
+    texts share a doc_id, ``version`` tells them apart.
+    """
+    docs = _versions(docs)
     rows = written(_open_lines(docs, min_words), "open-lines")
     at = F.struct("doc_id", "line_no")
     earliest = written(rows.groupBy("line").agg(
         F.min(at).alias("first"), (F.max("most") > F.count(F.lit(1))).alias("open")
     ), "earliest-lines")
     # Where no hash is shared by more lines than there are copies, only copies share them.
-    wanted = earliest.where("open").groupBy("first.doc_id").agg(F.sort_array(F.collect_set("first.line_no")).alias("wanted"))
-    texts = docs.dropDuplicates(["doc_id"]) if _repeats_ids(docs) else docs
-    variants = written(_variants(texts.join(broadcast_if_small(wanted, 100), "doc_id")), "line-variants")
+    version = F.shiftleft(F.shiftright("first.line_no", 32), 32).alias("version")
+    wanted = earliest.where("open").groupBy("first.doc_id", version).agg(F.sort_array(F.collect_set("first.line_no")).alias("wanted"))
+    texts = docs.join(broadcast_measured(wanted), ["doc_id", "version"])
+    # Repeated rows repeat their variants, which have the same place and so change nothing.
+    variants = written(_variants(texts), "line-variants")
     shared = variants.groupBy("variant").agg(F.min(at).alias("low"), F.max(at).alias("high")).where("low < high")
     near = written(variants.join(shared.select("variant"), "variant"), "shared-variants")
     by_place = near.groupBy("variant", "place").agg(F.min(at).alias("least"))
@@ -187,15 +202,30 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     by_variant = by_place.groupBy("variant").agg(F.min(whole).alias("whole"), F.min(cut).alias("cut"))
     limit = F.least("least", F.when(F.col("place") == 0, F.col("cut")).otherwise(F.col("whole")))
     limits = by_place.join(by_variant, "variant").select("variant", "place", limit.alias("limit"))
-    late = near.join(limits, ["variant", "place"]).where(at > F.col("limit")).select(at.alias("first")).distinct()
-    late = earliest.join(late, "first").select("line", F.lit(True).alias("late"))
+    late = near.join(limits, ["variant", "place"]).where(at > F.col("limit")).groupBy(at.alias("first")).agg(F.min("limit.doc_id").alias("near"))
+    late = earliest.join(late, "first").select("line", "near")
     copies = rows.join(earliest, "line").join(late, "line", "left")
     exact = at > F.col("first")
-    return copies.where(exact | F.col("late")).select("doc_id", "line_no", exact.alias("exact")).distinct()
-
-
-def _repeats_ids(docs: DataFrame) -> bool:
-    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    number = F.col("line_no").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    return copies.where(exact | F.col("near").isNotNull()).select(
+        "doc_id", (F.col("line_no") - number).alias("version"), number.alias("line_no"), exact.alias("exact"),
+        F.when(exact, F.col("first.doc_id")).otherwise(F.col("near")).alias("earlier"),
+    ).distinct()
+
+
+def without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``docs`` without ``lines`` (see ``repeated_lines``), with n_removed, the number of lines taken out."""
+    gone = lines.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("gone"))
+    work, joined = free_name(docs, "work"), free_name(docs, "joined")
+    shared = not gone.where("version <> 0").isEmpty()
+    version = F.shiftleft(F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(1 << 30)), 32) if shared else F.lit(0).cast("long")
+    gone = gone.select(F.struct("doc_id", "version").alias(joined), F.col("gone").alias(work))
+    own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"))
+    marked = docs.join(broadcast_measured(gone), own == F.col(joined), "left")
+    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(work, i))
+    text = F.when(F.col(work).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"]
+    return marked.select(*columns, F.when(F.col(work).isNull(), F.lit(0)).otherwise(F.size(work)).cast("long").alias("n_removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -205,13 +235,35 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     ``text``, stay as they are. A text that loses all its lines is empty; null
     and empty texts and rows without a doc_id are returned unchanged.
     """
-    gone = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("gone"))
-    marked = docs.withColumnRenamed("doc_id", "own id").join(
-        broadcast_if_small(gone.select(F.col("doc_id").alias("gone id"), F.col("gone").alias("gone lines")), 200),
-        F.expr("cast(`own id` as long) = `gone id`"), "left",
-    )
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("gone lines", i))
-    text = F.when(F.col("gone lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.coalesce(F.size("gone lines"), F.lit(0)).cast("long")
-    columns = [F.col("own id").alias("doc_id") if c == "doc_id" else text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"]
-    return marked.select(*columns, F.when(F.col("gone lines").isNull(), F.lit(0)).otherwise(removed).cast("long").alias("n_removed"))
+    return without_lines(docs, repeated_lines(docs, min_words))
+
+
+def edited_copies(docs: DataFrame, lines: DataFrame, similarity: int = 75) -> DataFrame:
+    """(doc_id) of documents that repeat, as a whole and with some edits, the earlier one that has most of their ``lines``.
+
+    A document edited in many places keeps the lines with several edits once the
+    others are removed; what is left says nothing new, yet no longer looks like
+    its original. So the two whole texts are compared: they are copies if the
+    Jaccard similarity of their five-word shingles is at least ``similarity``
+    hundredths. Texts of which one is over twice as long as the other are not compared.
+    """
+    texts = _versions(docs).drop("version")
+    shared = lines.where("earlier <> doc_id").groupBy("doc_id", "earlier").count()
+    most = shared.groupBy("doc_id").agg(F.max(F.struct("count", -F.col("earlier"))).alias("most"))
+    sizes = texts.select("doc_id", F.length("text").alias("size"))
+    pairs = most.select("doc_id", (-F.col("most.col2")).alias("earlier")).join(sizes, "doc_id")
+    pairs = pairs.join(sizes.select(F.col("doc_id").alias("earlier"), F.col("size").alias("of")), "earlier")
+    pairs = written(pairs.where("size <= 2 * of and of <= 2 * size").select("doc_id", "earlier").distinct(), "document-pairs")
+    both = texts.join(broadcast_if_small(pairs, 24), "doc_id")
+    both = both.join(texts.select(F.col("doc_id").alias("earlier"), F.col("text").alias("original")), "earlier")
+
+    def compare(batches):
+        for batch in batches:
+            for chunk in text_chunks([batch]):
+                one, other = (shingle_sets(*word_hashes(*text_buffer(chunk.column(c))), 5) for c in ("text", "original"))
+                common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(one, other)])
+                total = np.array([len(a) + len(b) for a, b in zip(one, other)]) - common
+                alike = 100 * common >= similarity * np.maximum(total, 1)
+                yield pa.record_batch([chunk.column("doc_id").filter(pa.array(alike))], ["doc_id"])
+
+    return both.select("doc_id", "text", "original").mapInArrow(compare, "doc_id long").distinct()

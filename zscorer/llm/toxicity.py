@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zscorer.llm.linear import fit_logistic, logistic
+from zscorer.llm.linear import fit_logistic_of_sets, logistic
 from zscorer.llm.words import LETTERS, mix, span_hashes, text_buffer, text_chunks, word_spans
 from zscorer.operators.joins import broadcast_if_small
 
@@ -28,8 +28,6 @@ BEGINNINGS = (0, 4, 5, 6)
 LEAST_SHARE, LEAST_TEXTS = 0.002, 3
 #: And if it is so many times as frequent in toxic texts as in others.
 LEAST_RATIO = 15.0
-#: Terms kept, by frequency.
-MOST_TERMS = 1_500
 #: Labelled texts with any term on which the classifier is fitted; the expected number of a uniform sample.
 FITTED_TEXTS = 20_000
 LEXICONS = 3
@@ -143,7 +141,6 @@ def _fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     in_clean[clean.term.to_numpy(np.int64)] = clean.texts
     share = np.array([in_toxic[t] for t in terms.tolist()]) / n_toxic
     telling = share / ((in_clean + 0.5) / (n_clean + 1)) >= LEAST_RATIO
-    telling &= share >= np.sort(share[telling])[-MOST_TERMS:][0] if telling.any() else telling
     terms = terms[telling]
     if not len(terms):
         return none
@@ -171,10 +168,7 @@ def _fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     votes = (codes[:, None] >> np.arange(LEXICONS + 3)) & 1
     count = np.bincount(at, rows["count"].to_numpy(float))
     target = label_model(votes.astype(float), count, LEXICONS + 2)[at]
-    has = np.zeros((len(rows), len(terms)), np.float32)
-    for i, own in enumerate(rows.terms):
-        has[i, list(own)] = 1
-    weights, base = fit_logistic(has, target, rows["count"].to_numpy(float))
+    weights, base = fit_logistic_of_sets(rows.terms.tolist(), len(terms), target, rows["count"].to_numpy(float))
     return terms, weights, base
 
 
