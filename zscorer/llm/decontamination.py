@@ -76,29 +76,30 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = WIN
     words = docs.select("doc_id", words_of("text").alias("words"))
     windows = written(_by_rarest_word(item_windows(items, window_words), words), "benchmark-windows")
     placed = words.select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
-    # Where there are too many windows to broadcast, their rarest words alone still keep most words from being shuffled.
-    rare = windows.select("word").distinct()
-    placed = placed.join(broadcast_if_small(rare, 32, ["word"], _BROADCAST_BYTES), "word", "left_semi")
+    shown = broadcast_measured(windows, _BROADCAST_BYTES)
+    if shown is windows:
+        # Too many windows to broadcast: their rarest words alone still keep most words from being shuffled.
+        placed = placed.join(broadcast_if_small(windows.select("word").distinct(), 32, ["word"], _BROADCAST_BYTES), "word", "left_semi")
     start = F.col("at") - F.col("place")
-    found = placed.join(broadcast_measured(windows, _BROADCAST_BYTES), "word").where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
+    found = placed.join(shown, "word").where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
     per_doc = found.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "window", "items")).alias("maybe"))
 
     own = [c for c in docs.columns if c not in ("n_words", "n_hit", "hit_items", "contaminated")]
     kept = [F.col(f"`{c}`") for c in own]
-    work, joined = free_name(docs, "work"), free_name(docs, "joined")
-    per_doc = broadcast_measured(written(per_doc.select(F.struct("doc_id").alias(joined), "maybe"), "window-places"), _BROADCAST_BYTES)
-    per_doc = per_doc.withColumnRenamed("maybe", work)
-    judged = docs.join(per_doc, F.struct("doc_id") == F.col(joined), "left").select(*kept, F.struct(words_of("text").alias("words"), F.col(work).alias("maybe")).alias(work))
-    same = F.filter(F.col(work)["maybe"], lambda m: F.slice(F.col(work)["words"], m.start + 1, F.size(m.window)) == m.window)
-    judged = judged.select(*kept, F.struct(F.size(F.col(work)["words"]).alias("n_words"), same.alias("same")).alias(work))
-    same = F.col(work)["same"]
+    own_words, same, maybe, maybe_id = (free_name(docs, name) for name in ("own words", "same", "maybe", "maybe id"))
+    per_doc = written(per_doc.select(F.col("doc_id").alias("id"), "maybe"), "window-places")
+    per_doc = broadcast_measured(per_doc, _BROADCAST_BYTES).withColumnsRenamed({"id": maybe_id, "maybe": maybe})
+    judged = docs.select(*kept, words_of("text").alias(own_words))
+    judged = judged.join(per_doc, F.col("doc_id").eqNullSafe(F.col(maybe_id)), "left")
+    matching = F.filter(maybe, lambda m: F.slice(own_words, m.start + 1, F.size(m.window)) == m.window)
+    judged = judged.select(*kept, F.size(own_words).alias("n_words"), matching.alias(same))
     places = F.transform(same, lambda m: F.sequence(m.start, m.start + F.size(m.window) - 1))
     ids = F.transform(F.flatten(F.transform(same, lambda m: m["items"])), lambda i: i.cast("string"))
     n_hit = F.coalesce(F.size(F.array_distinct(F.flatten(places))), F.lit(0))
     judged = judged.select(
         *kept,
-        F.col(work)["n_words"].cast("long").alias("n_words"),
-        F.when(same.isNull(), F.lit(0)).otherwise(n_hit).cast("long").alias("n_hit"),
+        F.col("n_words").cast("long").alias("n_words"),
+        F.when(F.col(same).isNull(), F.lit(0)).otherwise(n_hit).cast("long").alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(ids)), F.array().cast("array<string>")).alias("hit_items"),
     )
     return judged.withColumn("contaminated", F.expr(f"n_hit > 0 and {HIT_SHARE} * n_hit >= n_words"))

@@ -245,17 +245,22 @@ def edited_copies(docs: DataFrame, lines: DataFrame, similarity: int = 75) -> Da
     others are removed; what is left says nothing new, yet no longer looks like
     its original. So the two whole texts are compared: they are copies if the
     Jaccard similarity of their five-word shingles is at least ``similarity``
-    hundredths. Texts of which one is over twice as long as the other are not compared.
+    hundredths. Texts of which one is over twice as long as the other are not
+    compared, nor are documents that lose all their lines.
     """
     texts = _versions(docs).drop("version")
-    shared = lines.where("earlier <> doc_id").groupBy("doc_id", "earlier").count()
-    most = shared.groupBy("doc_id").agg(F.max(F.struct("count", -F.col("earlier"))).alias("most"))
-    sizes = texts.select("doc_id", F.length("text").alias("size"))
-    pairs = most.select("doc_id", (-F.col("most.col2")).alias("earlier")).join(sizes, "doc_id")
+    shared = lines.groupBy("doc_id", "earlier").count()
+    most = shared.groupBy("doc_id").agg(F.sum("count").alias("gone"), F.max(F.when(F.col("earlier") != F.col("doc_id"), F.struct("count", -F.col("earlier")))).alias("most"))
+    most = most.select("doc_id", "gone", (-F.col("most.col2")).alias("earlier")).where("earlier is not null")
+    sizes = texts.select("doc_id", F.length("text").alias("size"), F.regexp_count("text", F.lit(r"\S.*")).alias("filled"))
+    # Of a document that loses every line nothing is left to judge.
+    pairs = most.join(sizes, "doc_id").where("gone < filled")
     pairs = pairs.join(sizes.select(F.col("doc_id").alias("earlier"), F.col("size").alias("of")), "earlier")
     pairs = written(pairs.where("size <= 2 * of and of <= 2 * size").select("doc_id", "earlier").distinct(), "document-pairs")
     both = texts.join(broadcast_if_small(pairs, 24), "doc_id")
-    both = both.join(texts.select(F.col("doc_id").alias("earlier"), F.col("text").alias("original")), "earlier")
+    originals = texts.withColumnsRenamed({"doc_id": "earlier", "text": "original"})
+    originals = originals.join(broadcast_if_small(pairs.select("earlier").distinct(), 16), "earlier", "left_semi")
+    both = both.join(originals, "earlier")
 
     def compare(batches):
         for batch in batches:
