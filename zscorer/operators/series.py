@@ -55,6 +55,25 @@ def line_series(
     )
 
 
+def density_series(df: DataFrame, x: str, cols: Sequence[str], x_bins: int = 100, y_bins_per_unit: int = 2) -> DataFrame:
+    """A scatter chart of any number of points: how many lie in each grid cell, ``(series, x_bin, y_bin, points)``.
+
+    ``x``, a whole number, is cut into ``x_bins`` equal columns over its range
+    in ``df``. Cells are ``1 / y_bins_per_unit`` high, and cell 0 is centred on
+    0. NULLs are not points. Points are counted in each task before a shuffle,
+    which carries no more than the grid.
+    """
+    check_present(df, [x, *cols])
+    ends = df.agg(F.min(column(x)).cast("decimal(20,0)").alias("least"), F.max(column(x)).cast("decimal(20,0)").alias("most"))
+    least, most = ends.select("least").scalar(), ends.select("most").scalar()
+    place = F.lit(x_bins) * (F.col("x").cast("decimal(20,0)") - least) / (most - least + 1)
+    points = scatter_series(df, x, cols).where("x is not null and y is not null")
+    return points.groupBy(
+        "series", F.floor(place).cast("int").alias("x_bin"),
+        F.floor(y_bins_per_unit * F.col("y").cast("double") + 0.5).cast("long").alias("y_bin"),
+    ).agg(F.count(F.lit(1)).alias("points"))
+
+
 def pair_points(df: DataFrame, x: str, y: str) -> DataFrame:
     """The values of one column against another: rows ``(x, y)``, duplicates and NULLs kept."""
     check_present(df, [x, y])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zscorer.functions.columns import suffix_rule
+from zscorer.operators.as_of import as_of_scores
 from zscorer.operators.standardize import score
 from zscorer.operators.stats import fit
 from zscorer.plans import incremental
@@ -97,3 +98,16 @@ def raw_csv_standardize_job(spark: SparkSession, base: str) -> DataFrame:
     """Standardize straight from the delivered lines: parse, quarantine, fit on train, score test."""
     return standardize_raw_lines(spark, read_lines(spark, base), job_dir(spark, "raw-standardize"))
 
+
+def as_of_standardize_job(spark: SparkSession, base: str) -> DataFrame:
+    """Score every delivered apply row with the fit rows known when it arrived; write the scores and return them.
+
+    The lines are parsed once, into a table that both sides are read from.
+    """
+    rows, scores = job_dir(spark, "good-rows"), job_dir(spark, "as-of-scores")
+    parsed = raw_lines.parse_lines(read_lines(spark, base))
+    parsed.select("source", "file", "line_no", "received_at", "id", "id_job", *FAMILY_ONE).write.parquet(rows)
+    good = spark.read.parquet(rows)
+    keep = ["file", "line_no", "received_at", "id", "id_job"]
+    as_of_scores(good.where("source = 'test'"), good.where("source = 'train'"), FAMILY_ONE, keep).write.parquet(scores)
+    return spark.read.parquet(scores)

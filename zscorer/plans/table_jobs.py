@@ -21,6 +21,7 @@ from zscorer.functions.columns import (
 )
 from zscorer.functions.zscore import zscore
 from zscorer.operators import checks, series
+from zscorer.operators.drift import drift_report
 from zscorer.operators.standardize import score, standardize, standardize_distinct
 from zscorer.operators.stats import (
     FittedStats,
@@ -30,6 +31,7 @@ from zscorer.operators.stats import (
     degenerate_features,
     stats_table,
 )
+from zscorer.operators.table_diff import column_differences, one_sided_rows
 from zscorer.plans.csv_jobs import standardize_report
 from zscorer.sources.csv_files import read_csv, write_csv
 from zscorer.sources.workspace import job_dir
@@ -300,3 +302,38 @@ def job_score_profile_job(spark: SparkSession, base: str) -> DataFrame:
         F.col("farthest.id").alias("farthest_id"),
         F.col("farthest.series").alias("farthest_series"),
     )
+
+
+def feature_drift_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """How far each feature of the apply table has moved from the fit table, to see if its statistics still suit."""
+    fit_df, apply_df = fit_and_apply(spark, base)
+    return drift_report(fit_df, apply_df, columns_with_prefix(fit_df, ALL_FEATURES_PREFIX))
+
+
+def score_density_chart_job(spark: SparkSession, base: str) -> DataFrame:
+    """The chart of all scores against id as points per grid cell, for tables too large to draw point by point."""
+    scored = standardize_job(spark, base)
+    return series.density_series(scored, X_COLUMN, score_columns(scored))
+
+
+def reload_check(spark: SparkSession, scored: DataFrame, folder: str, differences_path: str) -> DataFrame:
+    """Compare a table with the CSV folder that should hold it; one row per column.
+
+    Returns column_name, table_rows, folder_rows, lost and added (see
+    ``column_differences``); all are 0 for an exact copy. Whole rows found
+    on one side only are written as a new table to ``differences_path``.
+    """
+    reloaded = read_csv(spark, folder, scored.schema)
+    one_sided_rows(scored, reloaded).write.parquet(differences_path)
+    differences = column_differences(spark.read.parquet(differences_path), X_COLUMN)
+    rows = scored.agg(F.count(F.lit(1)).alias("table_rows")).crossJoin(reloaded.agg(F.count("*").alias("folder_rows")))
+    names = F.explode(F.array(*[F.lit(c) for c in scored.columns])).alias("column_name")
+    return rows.select(names, "table_rows", "folder_rows").join(differences, "column_name", "left").na.fill(0, ["lost", "added"])
+
+
+def scored_output_reload_check_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the standardized table as CSV and prove that reading it back gives the same table."""
+    scored = standardize_job(spark, base)
+    folder = job_dir(spark, "scored-check")
+    write_csv(scored, folder)
+    return reload_check(spark, scored, folder, job_dir(spark, "reload-differences"))
