@@ -25,6 +25,8 @@ HIT_SHARE = 20
 #: What separates words, after A-Z became a-z: every ASCII character but letters and digits.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BROADCAST_BYTES = 64 << 20
+#: The places where windows may be grow with the documents, so only those of a small corpus are broadcast.
+_PLACES_BYTES = 8 << 20
 
 
 def words_of(text: str | Column) -> Column:
@@ -88,7 +90,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = WIN
     kept = [F.col(f"`{c}`") for c in own]
     own_words, same, maybe, maybe_id = (free_name(docs, name) for name in ("own words", "same", "maybe", "maybe id"))
     per_doc = written(per_doc.select(F.col("doc_id").alias("id"), "maybe"), "window-places")
-    per_doc = broadcast_measured(per_doc, _BROADCAST_BYTES).withColumnsRenamed({"id": maybe_id, "maybe": maybe})
+    per_doc = broadcast_measured(per_doc, _PLACES_BYTES).withColumnsRenamed({"id": maybe_id, "maybe": maybe})
     judged = docs.select(*kept, words_of("text").alias(own_words))
     judged = judged.join(per_doc, F.col("doc_id").eqNullSafe(F.col(maybe_id)), "left")
     matching = F.filter(maybe, lambda m: F.slice(own_words, m.start + 1, F.size(m.window)) == m.window)
