@@ -90,7 +90,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = WIN
     kept = [F.col(f"`{c}`") for c in own]
     own_words, same, maybe, maybe_id = (free_name(docs, name) for name in ("own words", "same", "maybe", "maybe id"))
     per_doc = written(per_doc.select(F.col("doc_id").alias("id"), "maybe"), "window-places")
-    per_doc = broadcast_measured(per_doc, _PLACES_BYTES).withColumnsRenamed({"id": maybe_id, "maybe": maybe})
+    shown = broadcast_measured(per_doc, _PLACES_BYTES)
+    # Its files are far smaller than its rows, so Spark would broadcast it by their size.
+    per_doc = (per_doc.hint("merge") if shown is per_doc else shown).withColumnsRenamed({"id": maybe_id, "maybe": maybe})
     judged = docs.select(*kept, words_of("text").alias(own_words))
     judged = judged.join(per_doc, F.col("doc_id").eqNullSafe(F.col(maybe_id)), "left")
     matching = F.filter(maybe, lambda m: F.slice(own_words, m.start + 1, F.size(m.window)) == m.window)
