@@ -52,7 +52,21 @@ def feature_count(name: str) -> Column:
 
 
 def feature_mean(name: str) -> Column:
-    return F.avg(_as_double(name))
+    """The mean, correct to the last digits of a double also for large values of small spread.
+
+    A plain sum rounds at every row once it has outgrown its values. Here each
+    value is cut into its leading 24 bits, of which half a billion add up
+    without rounding, and a small rest. The mean is then taken around a pivot
+    of 24 bits, so that only the last addition rounds.
+    """
+    x = _as_double(name)
+    lead = x.cast("float").cast("double")
+    lead = F.when(F.abs(lead) < float("inf"), lead).otherwise(x)
+    n = F.count(x)
+    total, rest = F.sum(lead), F.sum(F.when(lead == x, 0.0).otherwise(x - lead))
+    plain = F.when(n > 0, total / n)
+    pivot = plain.cast("float").cast("double")
+    return F.when(F.abs(pivot) < float("inf"), pivot + ((total - n * pivot) + rest) / n).otherwise(plain)
 
 
 def feature_stddev(name: str) -> Column:

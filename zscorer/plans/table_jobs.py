@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zscorer.functions.columns import (
     column,
@@ -323,7 +324,8 @@ def reload_check(spark: SparkSession, scored: DataFrame, folder: str, difference
     ``column_differences``); all are 0 for an exact copy. Whole rows found
     on one side only are written as a new table to ``differences_path``.
     """
-    reloaded = read_csv(spark, folder, scored.schema)
+    texts = any(isinstance(f.dataType, T.StringType) for f in scored.schema)
+    reloaded = read_csv(spark, folder, scored.schema, exact_text=texts)
     one_sided_rows(scored, reloaded).write.parquet(differences_path)
     differences = column_differences(spark.read.parquet(differences_path), X_COLUMN)
     rows = scored.agg(F.count(F.lit(1)).alias("table_rows")).crossJoin(reloaded.agg(F.count("*").alias("folder_rows")))

@@ -10,13 +10,62 @@ parallel and only the final write is one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import csv
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+# Texts that CSV tells apart only by quotes: NULL is an empty field, an empty text a quoted one.
+# The reader takes this character, which no text holds, for NULL instead of every empty text.
+_EXACT_TEXT = {"nullValue": "\u0001", "multiLine": True, "lineSep": "\n"}
+_HEADER_READERS = 32
+
+
+def _header(spark: SparkSession, file: str) -> list[str] | None:
+    """The column names in the first line of ``file`` that is not blank; None where there is none."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        content = codec.createInputStream(stream) if codec else stream
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(content, "UTF-8"))
+        line = reader.readLine()
+        while line is not None and not line.strip("\ufeff \t"):
+            line = reader.readLine()
+    finally:
+        stream.close()
+    return None if line is None else next(csv.reader([line.removeprefix("\ufeff")]))
+
+
+def check_headers(df: DataFrame, names: Sequence[str]) -> None:
+    """Refuse CSV files whose header is not exactly ``names``, letter case and order included.
+
+    Spark checks headers while it reads, but without regard to letter case and
+    only for the columns that a query uses. This opens each file once, many at
+    a time, and reads its first line alone.
+    """
+    files = df.inputFiles()
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for file, header in zip(files, pool.map(lambda f: _header(df.sparkSession, f), files)):
+            if header is not None and header != list(names):
+                raise ValueError(f"{file} has the header {header}, not {list(names)}")
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType | None, infer: bool, **options) -> DataFrame:
+    reader = spark.read.options(header=True, mode="FAILFAST", enforceSchema=False, **options)
+    df = (reader.schema(schema) if schema else reader.option("inferSchema", infer)).csv(path)
+    check_headers(df, df.columns)
+    return df
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, exact_text: bool = False
+) -> DataFrame:
     """Read CSV files with a header line; names come from the header.
 
     Without ``schema`` the types are inferred from the values (an extra pass);
@@ -24,11 +73,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     line is a STRING of NULLs. Every file's header must name the same columns
     in the same order (those of ``schema``, if given), or the read fails: a
     value never lands in another column.
+
+    An empty text reads as NULL. With ``exact_text`` a quoted empty field is an
+    empty text, and texts may hold line breaks, as ``write_csv`` writes them;
+    each file is then read by one task, and numbers must not be quoted and empty.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
-    if schema is None:
-        return reader.option("inferSchema", True).option("enforceSchema", False).csv(path)
-    return reader.schema(schema).option("enforceSchema", False).csv(path)
+    return _read(spark, path, schema, infer=True, **(_EXACT_TEXT if exact_text else {}))
 
 
 def read_csv_dir(
@@ -42,12 +92,7 @@ def read_csv_dir(
     With ``header_only`` the columns are named from the header and typed as
     text, which needs no pass over the data.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST").option("pathGlobFilter", "*.csv")
-    if header_only:
-        return reader.option("enforceSchema", False).csv(path)
-    if schema is None:
-        return reader.option("inferSchema", True).option("enforceSchema", False).csv(path)
-    return reader.schema(schema).option("enforceSchema", False).csv(path)
+    return _read(spark, path, None if header_only else schema, infer=not header_only, pathGlobFilter="*.csv")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -60,7 +105,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header line, every column as the text it is; headers must agree."""
-    return spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
+    return _read(spark, path, None, infer=False)
 
 
 def resolved(spark: SparkSession, path: str) -> list[str]:
@@ -88,8 +133,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
     By default the folder is replaced, as a job that reruns into the same
     output folder needs; pass ``mode="errorifexists"`` to refuse existing
-    data instead. NULL is written as an empty field, and spaces around a text
-    are kept. With ``single_file`` the
+    data instead. NULL is written as an empty field, an empty text as a quoted
+    one, and spaces around a text are kept. With ``single_file`` the
     folder holds exactly one ``.csv`` part; the rows are gathered by a
     shuffle into one partition, so everything before the write still runs in
     parallel.
