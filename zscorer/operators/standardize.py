@@ -102,3 +102,30 @@ def standardize_distinct(
         rename=rename,
         on_degenerate=on_degenerate,
     )
+
+
+def restore_values(scored: DataFrame, stats: Mapping[str, FeatureStats], suffix: str) -> DataFrame:
+    """Turn the scores of whole-number features back into the features' values.
+
+    Each column ``<feature><suffix>`` is replaced in place by the whole number
+    nearest to ``mean + stddev * score``, an INT under the feature's name;
+    NULL stays NULL. FLOAT scores tell whole numbers apart up to about four
+    million away from the mean. A score column whose feature has no mean or
+    deviation in ``stats`` fails, naming it.
+    """
+    out, unknown = [], []
+    for c in scored.columns:
+        if not c.endswith(suffix):
+            out.append(column(c))
+            continue
+        name = c.removesuffix(suffix)
+        s = stats.get(name)
+        if s is None or s.mean is None or s.stddev is None:
+            unknown.append(name)
+            continue
+        value = F.rint(F.lit(s.mean) + F.lit(s.stddev) * column(c).cast("double"))
+        limited = F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(2.0**31 - 1)), F.lit(-(2.0**31))))
+        out.append(limited.cast("int").alias(name))
+    if unknown:
+        raise ValueError(f"no mean or deviation is known for: {', '.join(unknown)}")
+    return scored.select(*out)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from zscorer.functions.columns import suffix_rule
 from zscorer.operators.as_of import as_of_scores
+from zscorer.operators.influence import influence_report
 from zscorer.operators.standardize import score
 from zscorer.operators.stats import fit
 from zscorer.plans import incremental
@@ -111,3 +112,9 @@ def as_of_standardize_job(spark: SparkSession, base: str) -> DataFrame:
     keep = ["file", "line_no", "received_at", "id", "id_job"]
     as_of_scores(good.where("source = 'test'"), good.where("source = 'train'"), FAMILY_ONE, keep).write.parquet(scores)
     return spark.read.parquet(scores)
+
+
+def file_influence_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each delivered fit file's means against the statistics that all other fit files give, to find distorting files."""
+    good = raw_lines.parse_lines(read_lines(spark, base)).where("source = 'train'")
+    return influence_report(good, "file", FAMILY_ONE)

@@ -23,7 +23,8 @@ from zscorer.functions.columns import (
 from zscorer.functions.zscore import zscore
 from zscorer.operators import checks, series
 from zscorer.operators.drift import drift_report
-from zscorer.operators.standardize import score, standardize, standardize_distinct
+from zscorer.operators.joint import joint_scores
+from zscorer.operators.standardize import restore_values, score, standardize, standardize_distinct
 from zscorer.operators.stats import (
     FittedStats,
     attach_stats,
@@ -339,3 +340,19 @@ def scored_output_reload_check_job(spark: SparkSession, base: str) -> DataFrame:
     folder = job_dir(spark, "scored-check")
     write_csv(scored, folder)
     return reload_check(spark, scored, folder, job_dir(spark, "reload-differences"))
+
+
+def joint_outlier_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    """How unusual each apply row's features are in combination, where each score alone may look ordinary."""
+    fit_df, apply_df = fit_and_apply(spark, base)
+    return joint_scores(apply_df, fit_df, columns_with_prefix(apply_df, FEATURE_PREFIX), keep=["id", "id_job"])
+
+
+def restore_feature_values_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the scored table as CSV, then get the features back from that folder and the stored statistics alone."""
+    fit_df = read_table(spark, base, FIT_TABLE)
+    stats, folder = job_dir(spark, "fit-stats"), job_dir(spark, "scored-parts")
+    write_fit_stats(fit_df, columns_with_prefix(fit_df, FEATURE_PREFIX), stats)
+    scored = standardize_job(spark, base)
+    write_csv(scored, folder)
+    return restore_values(read_csv(spark, folder, scored.schema), FittedStats.from_table(spark.read.parquet(stats)), SCORE_SUFFIX)
