@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from zscorer.plans.csv_jobs import reload_chart, standardize_csv
 from zscorer.sources.csv_files import check_output_path, read_csv, read_csv_dir, write_csv
+from zscorer.sources.joined_files import blocks_of, join_files
 
 # Small CSV files made up for the tests.
 TRAIN = "id,id_job,feature_type_1_0,feature_type_1_1,feature_type_10_0\n1,11,1,10,7\n2,-12,2,20,8\n3,13,3,30,9\n"
@@ -42,6 +43,51 @@ def test_single_file_written_twice_keeps_only_second(spark, scratch):
     assert text[0] == "id,x" and sorted(text[1:]) == ["2,2.5", "3,"]
 
 
+def test_single_file_is_written_without_gathering_the_rows(spark, scratch, monkeypatch):
+    df = spark.range(0, 1000, 1, 7).where("id < 300 or id > 500").selectExpr("id", "if(id % 3 = 0, null, 'a,\"b') AS text")
+    for gather in ("repartition", "coalesce"):
+        monkeypatch.setattr(type(df), gather, lambda *_: pytest.fail("all rows go to one task"))
+    write_csv(df, f"{scratch}/o", single_file=True)
+    [part] = glob.glob(f"{scratch}/o/part-*.csv")
+    assert {n for n in os.listdir(f"{scratch}/o") if not n.startswith(".")} == {os.path.basename(part), "_SUCCESS"}
+    lines = open(part).read().splitlines()
+    assert lines[0] == "id,text" and [int(x.split(",")[0]) for x in lines[1:]] == [*range(300), *range(501, 1000)]
+    assert sorted(read_csv(spark, f"{scratch}/o", df.schema).collect()) == sorted(df.collect())
+
+
+def test_single_file_that_fails_leaves_no_part_and_no_marker(spark, scratch):
+    bad = spark.range(0, 20, 1, 4).selectExpr("if(id = 17, raise_error('bad row'), id) AS x")
+    with pytest.raises(Exception, match="bad row"):
+        write_csv(bad, f"{scratch}/o", single_file=True)
+    assert [n for n in os.listdir(f"{scratch}/o") if not n.startswith(".")] == []
+
+
+def test_files_are_joined_in_blocks_of_one_size(spark, scratch):
+    texts = [b"head", b"", b"x" * 25, b"yz", b"0123456789" * 3]
+    files = []
+    for i, text in enumerate(texts):
+        with open(f"{scratch}/{i}", "wb") as f:
+            f.write(text)
+        files.append((f"{scratch}/{i}", len(text)))
+    assert list(join_files(spark, files, f"{scratch}/joined", block_bytes=10)) == [path for path, _ in files]
+    assert open(f"{scratch}/joined", "rb").read() == b"".join(texts)
+    assert [sum(piece[-1] for piece in block) for block in blocks_of([n for _, n in files], 10)] == [10] * 6 + [1]
+
+
+def test_joined_files_are_given_back_only_when_read_to_the_end(spark, scratch):
+    text = bytes(range(97, 123)) * 4
+    files = [(f"{scratch}/{i}", len(text)) for i in range(9)]
+    for path, _ in files:
+        with open(path, "wb") as f:
+            f.write(text)
+    given = []
+    for path in join_files(spark, files, f"{scratch}/joined", block_bytes=10):
+        given.append((path, os.path.getsize(f"{scratch}/joined")))
+        os.remove(path)
+    assert open(f"{scratch}/joined", "rb").read() == text * 9
+    assert [path for path, _ in given] == [path for path, _ in files] and given[0][1] < len(text) * 3
+
+
 def test_folder_of_parts_with_marker_and_stray_file(spark, scratch):
     df = spark.range(30).selectExpr("id", "id * 0.5 AS x")
     write_csv(df.repartition(3), f"{scratch}/parts")

@@ -3,9 +3,8 @@
 Reads take a whole folder (every part file, header lines never data) and can
 either infer types, which costs one extra pass over the files, or take a
 declared schema, which skips that pass and checks each file's header against
-the schema. Writes replace the folder and run in parallel; asking for one
-file adds a single-partition exchange after the work, so the scoring stays
-parallel and only the final write is one task.
+the schema. Writes replace the folder and run in parallel, also when one file
+is asked for: its parts are written first and then joined block by block.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from zscorer.sources.joined_files import join_files
+
 
 # Texts that CSV tells apart only by quotes: NULL is an empty field, an empty text a quoted one.
 # The reader takes this character, which no text holds, for NULL instead of every empty text.
@@ -128,6 +129,45 @@ def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str]) -
                 raise ValueError(f"output path {output!r} overlaps input path {src!r}")
 
 
+def _write_one_file(df: DataFrame, path: str, mode: str, **options) -> None:
+    """Write the folder ``path``, on a disk that all executors mount, with one part file.
+
+    The part file appears when it is whole, and the success marker after it.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(qualified(spark, path))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def parts(at) -> list:
+        found = [f for f in fs.listStatus(at) if f.getPath().getName().startswith("part-")]
+        return sorted(found, key=lambda f: (len(f.getPath().getName()), f.getPath().getName()))
+
+    def child(parent, name: str):
+        return jvm.org.apache.hadoop.fs.Path(parent, name)
+
+    # A table without rows replaces the folder and gives the header line.
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    df.limit(0).write.mode(mode).options(header=True, **no_marker, **options).csv(path)
+    [header] = parts(folder)
+    name = header.getPath().getName()
+    work = child(folder, "_parts")
+    fs.mkdirs(work)
+    try:
+        fs.rename(header.getPath(), child(work, name))
+        rows = child(work, "rows")
+        df.write.options(header=False, **options).csv(rows.toString())
+        files = [(f.getPath().toUri().getPath(), f.getLen()) for f in parts(work) + parts(rows)]
+        joined = child(work, "joined")
+        for part in join_files(spark, files, joined.toUri().getPath()):
+            fs.delete(child(work, part), False)
+        fs.rename(joined, child(folder, name))
+        if fs.exists(child(rows, "_SUCCESS")):
+            fs.rename(child(rows, "_SUCCESS"), child(folder, "_SUCCESS"))
+    finally:
+        fs.delete(work, True)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
     """Write ``df`` to the folder ``path`` as CSV part files with a header line.
 
@@ -135,10 +175,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     output folder needs; pass ``mode="errorifexists"`` to refuse existing
     data instead. NULL is written as an empty field, an empty text as a quoted
     one, and spaces around a text are kept. With ``single_file`` the
-    folder holds exactly one ``.csv`` part; the rows are gathered by a
-    shuffle into one partition, so everything before the write still runs in
-    parallel.
+    folder holds exactly one ``.csv`` part. On a disk that all executors mount
+    (``file:``) many tasks write it; other file systems take a file from one
+    writer only, so there one task writes all rows.
     """
-    out = df.repartition(1) if single_file else df
-    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    out.write.mode(mode).options(header=True, **spaces).csv(path)
+    options = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    if single_file and mode in ("overwrite", "errorifexists") and qualified(df.sparkSession, path).startswith("file:"):
+        _write_one_file(df, path, mode, **options)
+    else:
+        out = df.repartition(1) if single_file else df
+        out.write.mode(mode).options(header=True, **options).csv(path)
