@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import types as T
 
 from zscorer.plans.csv_jobs import reload_chart, standardize_csv
+from zscorer.plans.table_jobs import csv_sink_single_job, standardize_job
 from zscorer.sources.csv_files import check_output_path, read_csv, read_csv_dir, write_csv
 from zscorer.sources.joined_files import blocks_of, join_files
 
@@ -46,7 +47,7 @@ def test_single_file_written_twice_keeps_only_second(spark, scratch):
 def test_single_file_is_written_without_gathering_the_rows(spark, scratch, monkeypatch):
     df = spark.range(0, 1000, 1, 7).where("id < 300 or id > 500").selectExpr("id", "if(id % 3 = 0, null, 'a,\"b') AS text")
     for gather in ("repartition", "coalesce"):
-        monkeypatch.setattr(type(df), gather, lambda *_: pytest.fail("all rows go to one task"))
+        monkeypatch.setattr(type(spark.range(1)), gather, lambda *_: pytest.fail("all rows go to one task"))
     write_csv(df, f"{scratch}/o", single_file=True)
     [part] = glob.glob(f"{scratch}/o/part-*.csv")
     assert {n for n in os.listdir(f"{scratch}/o") if not n.startswith(".")} == {os.path.basename(part), "_SUCCESS"}
@@ -55,6 +56,17 @@ def test_single_file_is_written_without_gathering_the_rows(spark, scratch, monke
     assert sorted(read_csv(spark, f"{scratch}/o", df.schema).collect()) == sorted(df.collect())
 
 
+def test_single_file_of_the_scored_table_has_many_writers(spark, scratch, monkeypatch):
+    values = "id", "cast(id AS decimal(20, 0)) AS id_job", "if(id % 5 = 0, null, id * 0.5D) AS feature_type_1_0"
+    for table, first in (("feature_train", 0), ("feature_test", 100)):
+        spark.range(first, first + 90, 1, 3).selectExpr(*values).write.parquet(f"{scratch}/{table}.parquet")
+    for gather in ("repartition", "coalesce"):
+        monkeypatch.setattr(type(spark.range(1)), gather, lambda *_: pytest.fail("all rows go to one task"))
+    back = csv_sink_single_job(spark, scratch)
+    assert len(back.inputFiles()) == 1
+    assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(standardize_job(spark, scratch).collect(), key=lambda r: r["id"])
+
+
 def test_single_file_that_fails_leaves_no_part_and_no_marker(spark, scratch):
     bad = spark.range(0, 20, 1, 4).selectExpr("if(id = 17, raise_error('bad row'), id) AS x")
     with pytest.raises(Exception, match="bad row"):
