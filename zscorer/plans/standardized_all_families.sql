@@ -1,21 +1,22 @@
 -- Every feature_type_ feature scored; NULL scores for features that cannot be scaled.
+-- favg sums with compensation: avg is off in the tenth digit for values near 1e9, which a small spread makes visible.
 WITH s AS (
-  SELECT count(feature_type_1_0) AS n_feature_type_1_0, avg(feature_type_1_0::DOUBLE) AS m_feature_type_1_0, stddev_samp(feature_type_1_0::DOUBLE) AS s_feature_type_1_0,
-         count(feature_type_1_1) AS n_feature_type_1_1, avg(feature_type_1_1::DOUBLE) AS m_feature_type_1_1, stddev_samp(feature_type_1_1::DOUBLE) AS s_feature_type_1_1,
-         count(feature_type_1_2) AS n_feature_type_1_2, avg(feature_type_1_2::DOUBLE) AS m_feature_type_1_2, stddev_samp(feature_type_1_2::DOUBLE) AS s_feature_type_1_2,
-         count(feature_type_1_3) AS n_feature_type_1_3, avg(feature_type_1_3::DOUBLE) AS m_feature_type_1_3, stddev_samp(feature_type_1_3::DOUBLE) AS s_feature_type_1_3,
-         count(feature_type_1_4) AS n_feature_type_1_4, avg(feature_type_1_4::DOUBLE) AS m_feature_type_1_4, stddev_samp(feature_type_1_4::DOUBLE) AS s_feature_type_1_4,
-         count(feature_type_1_5) AS n_feature_type_1_5, avg(feature_type_1_5::DOUBLE) AS m_feature_type_1_5, stddev_samp(feature_type_1_5::DOUBLE) AS s_feature_type_1_5,
-         count(feature_type_1_6) AS n_feature_type_1_6, avg(feature_type_1_6::DOUBLE) AS m_feature_type_1_6, stddev_samp(feature_type_1_6::DOUBLE) AS s_feature_type_1_6,
-         count(feature_type_1_7) AS n_feature_type_1_7, avg(feature_type_1_7::DOUBLE) AS m_feature_type_1_7, stddev_samp(feature_type_1_7::DOUBLE) AS s_feature_type_1_7,
-         count(feature_type_1_8) AS n_feature_type_1_8, avg(feature_type_1_8::DOUBLE) AS m_feature_type_1_8, stddev_samp(feature_type_1_8::DOUBLE) AS s_feature_type_1_8,
-         count(feature_type_1_9) AS n_feature_type_1_9, avg(feature_type_1_9::DOUBLE) AS m_feature_type_1_9, stddev_samp(feature_type_1_9::DOUBLE) AS s_feature_type_1_9,
-         count(feature_type_2_0) AS n_feature_type_2_0, avg(feature_type_2_0::DOUBLE) AS m_feature_type_2_0, stddev_samp(feature_type_2_0::DOUBLE) AS s_feature_type_2_0,
-         count(feature_type_2_1) AS n_feature_type_2_1, avg(feature_type_2_1::DOUBLE) AS m_feature_type_2_1, stddev_samp(feature_type_2_1::DOUBLE) AS s_feature_type_2_1,
-         count(feature_type_2_2) AS n_feature_type_2_2, avg(feature_type_2_2::DOUBLE) AS m_feature_type_2_2, stddev_samp(feature_type_2_2::DOUBLE) AS s_feature_type_2_2,
-         count(feature_type_2_3) AS n_feature_type_2_3, avg(feature_type_2_3::DOUBLE) AS m_feature_type_2_3, stddev_samp(feature_type_2_3::DOUBLE) AS s_feature_type_2_3,
-         count(feature_type_2_4) AS n_feature_type_2_4, avg(feature_type_2_4::DOUBLE) AS m_feature_type_2_4, stddev_samp(feature_type_2_4::DOUBLE) AS s_feature_type_2_4,
-         count(feature_type_10_0) AS n_feature_type_10_0, avg(feature_type_10_0::DOUBLE) AS m_feature_type_10_0, stddev_samp(feature_type_10_0::DOUBLE) AS s_feature_type_10_0
+  SELECT count(feature_type_1_0) AS n_feature_type_1_0, favg(feature_type_1_0::DOUBLE) AS m_feature_type_1_0, stddev_samp(feature_type_1_0::DOUBLE) AS s_feature_type_1_0,
+         count(feature_type_1_1) AS n_feature_type_1_1, favg(feature_type_1_1::DOUBLE) AS m_feature_type_1_1, stddev_samp(feature_type_1_1::DOUBLE) AS s_feature_type_1_1,
+         count(feature_type_1_2) AS n_feature_type_1_2, favg(feature_type_1_2::DOUBLE) AS m_feature_type_1_2, stddev_samp(feature_type_1_2::DOUBLE) AS s_feature_type_1_2,
+         count(feature_type_1_3) AS n_feature_type_1_3, favg(feature_type_1_3::DOUBLE) AS m_feature_type_1_3, stddev_samp(feature_type_1_3::DOUBLE) AS s_feature_type_1_3,
+         count(feature_type_1_4) AS n_feature_type_1_4, favg(feature_type_1_4::DOUBLE) AS m_feature_type_1_4, stddev_samp(feature_type_1_4::DOUBLE) AS s_feature_type_1_4,
+         count(feature_type_1_5) AS n_feature_type_1_5, favg(feature_type_1_5::DOUBLE) AS m_feature_type_1_5, stddev_samp(feature_type_1_5::DOUBLE) AS s_feature_type_1_5,
+         count(feature_type_1_6) AS n_feature_type_1_6, favg(feature_type_1_6::DOUBLE) AS m_feature_type_1_6, stddev_samp(feature_type_1_6::DOUBLE) AS s_feature_type_1_6,
+         count(feature_type_1_7) AS n_feature_type_1_7, favg(feature_type_1_7::DOUBLE) AS m_feature_type_1_7, stddev_samp(feature_type_1_7::DOUBLE) AS s_feature_type_1_7,
+         count(feature_type_1_8) AS n_feature_type_1_8, favg(feature_type_1_8::DOUBLE) AS m_feature_type_1_8, stddev_samp(feature_type_1_8::DOUBLE) AS s_feature_type_1_8,
+         count(feature_type_1_9) AS n_feature_type_1_9, favg(feature_type_1_9::DOUBLE) AS m_feature_type_1_9, stddev_samp(feature_type_1_9::DOUBLE) AS s_feature_type_1_9,
+         count(feature_type_2_0) AS n_feature_type_2_0, favg(feature_type_2_0::DOUBLE) AS m_feature_type_2_0, stddev_samp(feature_type_2_0::DOUBLE) AS s_feature_type_2_0,
+         count(feature_type_2_1) AS n_feature_type_2_1, favg(feature_type_2_1::DOUBLE) AS m_feature_type_2_1, stddev_samp(feature_type_2_1::DOUBLE) AS s_feature_type_2_1,
+         count(feature_type_2_2) AS n_feature_type_2_2, favg(feature_type_2_2::DOUBLE) AS m_feature_type_2_2, stddev_samp(feature_type_2_2::DOUBLE) AS s_feature_type_2_2,
+         count(feature_type_2_3) AS n_feature_type_2_3, favg(feature_type_2_3::DOUBLE) AS m_feature_type_2_3, stddev_samp(feature_type_2_3::DOUBLE) AS s_feature_type_2_3,
+         count(feature_type_2_4) AS n_feature_type_2_4, favg(feature_type_2_4::DOUBLE) AS m_feature_type_2_4, stddev_samp(feature_type_2_4::DOUBLE) AS s_feature_type_2_4,
+         count(feature_type_10_0) AS n_feature_type_10_0, favg(feature_type_10_0::DOUBLE) AS m_feature_type_10_0, stddev_samp(feature_type_10_0::DOUBLE) AS s_feature_type_10_0
   FROM feature_train
 )
 SELECT a.id,
