@@ -18,9 +18,9 @@ import math
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,11 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Pieces that one lane packs.
 LANE_PIECES = 40_000
-#: Distinct stretches of text whose ids a task remembers.
-REMEMBERED = 2_000_000
+#: Bytes of text encoded at once; a task's arrays take many times as much.
+ENCODED_BYTES = 1 << 20
+#: Distinct stretches of text, and ids of them in all, at which a task forgets what it remembers.
+REMEMBERED = 1_000_000
+REMEMBERED_IDS = 8_000_000
 #: How the vocabulary's byte-level BPE cuts a text into words; no token crosses a cut.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -64,16 +67,21 @@ class StretchEncoder:
         self.hashes, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def learn(self, hashes: np.ndarray, stretches: list[bytes]) -> None:
-        if len(self.hashes) > REMEMBERED:
-            self.forget()
-        new = [self.encode(s.decode("utf-8", "replace")) for s in stretches]
-        lengths = np.array([len(n) for n in new], np.int64)
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(new), np.uint32, int(lengths.sum())))
-        order = np.argsort(hashes := np.append(self.hashes, hashes))
-        self.hashes = hashes[order]
-        self.starts, self.lengths = np.append(self.starts, starts)[order], np.append(self.lengths, lengths)[order]
+    def full(self) -> bool:
+        return len(self.hashes) > REMEMBERED or len(self.ids) > REMEMBERED_IDS
+
+    def learn(self, hashes: np.ndarray, stretches: Iterable[bytes]) -> None:
+        """Remember the ids of new stretches, given in the order of their hashes."""
+        new, ends = array("I"), array("q", [0])
+        for stretch in stretches:
+            new.extend(self.encode(stretch.decode("utf-8", "replace")))
+            ends.append(len(new))
+        ends = np.array(ends, np.int64)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + ends[:-1])
+        self.lengths = np.insert(self.lengths, at, np.diff(ends))
+        self.ids = np.append(self.ids, np.array(new, np.uint32))
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in turn, and where each text's begin in them (plus the total)."""
@@ -90,15 +98,15 @@ class StretchEncoder:
         hashes, first, which = np.unique(
             span_hashes(data, starts, ends, EXACT), return_index=True, return_inverse=True
         )
+        if self.full():
+            self.forget()
         at = np.searchsorted(self.hashes, hashes)
         known = at < len(self.hashes)
         known[known] = self.hashes[at[known]] == hashes[known]
         if not known.all():
-            if len(self.hashes) > REMEMBERED:
-                known[:] = False
             new = first[~known]
             text = data.tobytes()
-            self.learn(hashes[~known], [text[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            self.learn(hashes[~known], (text[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())))
             at = np.searchsorted(self.hashes, hashes)
         at = at[which]
         lengths = self.lengths[at]
@@ -126,7 +134,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int, end
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = StretchEncoder(ranks, added)
         end = np.array([end_id], "<u4")
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=ENCODED_BYTES):
             rows = []
             all_ids, first = encoder(*text_buffer(chunk.column("text")))
             for doc_id, a, b in zip(chunk.column("doc_id").to_pylist(), first[:-1].tolist(), first[1:].tolist()):
